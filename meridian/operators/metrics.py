@@ -1,11 +1,10 @@
 """Window KPIs over the session and product marts.
 
-Distinct counts are computed from a per-user roll-up instead of several
-``count(DISTINCT ...)`` in one aggregate: rows are first combined per
-(window, user, day) -- a shuffle keyed by the day as well, so one very active
-user is spread over many tasks and map-side partial aggregation shrinks it --
-and the per-user figures then reduce to plain counts.  Sessions are a separate
-distinct over (window, user, session).
+Current and previous windows come out of one scan (rows are tagged with their
+window).  The distinct counts share one aggregate: Spark's distinct-aggregate
+rewrite deduplicates every (window, value) pair map-side before the shuffle, so
+a user holding a third of all rows still sends one row per partition.  Only the
+returning-user count needs a per-user step (distinct days per user).
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.columns import flag, ratio, zero_if_null
+from meridian.functions.columns import flag, is_true, ratio, zero_if_null
 from meridian.functions.scope import Scope
 from meridian.functions.windows import Window, tag_windows
 
@@ -52,19 +51,16 @@ def session_kpis(sessions: DataFrame, window: Window, scope: Scope = Scope(),
     base = (tag_windows(scope.apply(sessions), window, which)
             .select("window", "user_id", "session_id", F.to_date("event_date").alias("event_date"),
                     "purchased", "purchases", "revenue", "events"))
-    ud = user_day_rollup(base)
-    pu = per_user(ud)
-    known = F.col("user_id").isNotNull()
-    users = pu.groupBy("window").agg(
-        F.count("user_id").alias("users"),
-        F.count_if(known & (F.col("p") == 1)).alias("purchasers"),
-        F.count_if(known & (F.col("d") > 1)).alias("returning_users"),
-        F.sum("o").alias("orders"), F.sum("r").alias("revenue"), F.sum("e").alias("events"))
-    days = ud.select("window", "event_date").distinct().groupBy("window").agg(F.count(F.lit(1)).alias("days"))
-    sess = (base.where(known & F.col("session_id").isNotNull()).select("window", "user_id", "session_id")
-            .distinct().groupBy("window").agg(F.count(F.lit(1)).alias("sessions")))
-    out = _window_names(sessions, which).join(users, "window", "left").join(sess, "window", "left") \
-        .join(days, "window", "left")
+    totals = base.groupBy("window").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("user_id", "session_id").alias("sessions"),
+        F.count_distinct(F.when(is_true("purchased"), F.col("user_id"))).alias("purchasers"),
+        F.count_distinct("event_date").alias("days"),
+        F.sum("purchases").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
+    returning = (base.where(F.col("user_id").isNotNull()).groupBy("window", "user_id")
+                 .agg(F.count_distinct("event_date").alias("d")).where(F.col("d") > 1)
+                 .groupBy("window").agg(F.count(F.lit(1)).alias("returning_users")))
+    out = _window_names(sessions, which).join(totals, "window", "left").join(returning, "window", "left")
     return out.select("window", *[zero_if_null(m).alias(m) for m in SESSION_KPIS])
 
 

@@ -11,6 +11,9 @@ from meridian.functions.windows import Bounds, Window, resolve_bounds, window_fo
 from meridian.sources.tables import Tables
 
 
+_BOUNDS: dict = {}
+
+
 class Job:
     """Tables of one data folder, bounds resolved once (one tiny aggregate) per job."""
 
@@ -21,7 +24,15 @@ class Job:
 
     @cached_property
     def bounds(self) -> Bounds:
-        return resolve_bounds(self.t.sessions)
+        """Global bounds of the session mart; remembered while its files are unchanged."""
+        sig = self.t.signature("published_sessions")
+        key = (id(self.spark), sig)
+        if sig is not None and key in _BOUNDS:
+            return _BOUNDS[key]
+        b = resolve_bounds(self.t.sessions)
+        if sig is not None:
+            _BOUNDS[key] = b
+        return b
 
     def window(self, period) -> Window:
         return window_for(self.bounds, period)

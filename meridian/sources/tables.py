@@ -19,11 +19,35 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+_SCHEMAS: dict = {}
+
+
+def _signature(path: str):
+    """Identity of a stored table for schema reuse: path, size and modification time."""
+    if "://" in path or not os.path.exists(path):
+        return None
+    st = os.stat(path)
+    return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    """Read one table; the schema inferred from its Parquet footers is reused while the files are unchanged.
+
+    Only the schema is remembered (schema inference costs a footer read per
+    call); every call still returns a fresh, lazy DataFrame.
+    """
+    path = table_path(data_dir, name)
+    if schema is None:
+        sig = _signature(path)
+        key = (id(spark), sig)
+        if sig is not None and key in _SCHEMAS:
+            schema = _SCHEMAS[key]
+        else:
+            df = spark.read.parquet(path)
+            if sig is not None:
+                _SCHEMAS[key] = df.schema
+            return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def require_tables(data_dir: str, names) -> None:
@@ -43,6 +67,10 @@ class Tables:
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def signature(self, name: str):
+        """Path, size and modification time of a stored table (None for remote paths)."""
+        return _signature(table_path(self.data_dir, name))
+
     @property
     def sessions(self) -> DataFrame:
         return self("published_sessions")
