@@ -226,3 +226,26 @@ def cross_mart_revenue(metrics: DataFrame) -> DataFrame:
     """Session-mart minus product-mart revenue per window (null when either side is null)."""
     return metrics.select("window_name", "session_revenue", "product_revenue",
                           (F.col("session_revenue") - F.col("product_revenue")).alias("difference"))
+
+
+def mart_reconciliation(built_sessions: DataFrame, published_sessions: DataFrame, built_products: DataFrame,
+                        published_products: DataFrame) -> DataFrame:
+    """Per mart and day: rows, events or units, and whole-unit revenue of the rebuilt versus the published mart.
+
+    Both sides are reduced to one row per day before a full outer join, so days
+    present on one side only still appear.
+    """
+    def daily(df, measure, prefix):
+        return df.groupBy("event_date").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum(measure).cast("bigint").alias(f"{prefix}_volume"),
+            F.round(F.sum("revenue"), 0).cast("bigint").alias(f"{prefix}_revenue"))
+
+    frames = []
+    for mart, built, published, measure in (("sessions", built_sessions, published_sessions, "events"),
+                                            ("products", built_products, published_products, "units")):
+        j = daily(built, measure, "built").join(daily(published, measure, "published"), "event_date", "full")
+        frames.append(j.select(F.lit(mart).alias("mart"), "event_date", *[
+            F.coalesce(F.col(f"{side}_{m}"), F.lit(0)).cast("bigint").alias(f"{side}_{m}")
+            for side in ("built", "published") for m in ("rows", "volume", "revenue")]))
+    out = frames[0].unionByName(frames[1])
+    return out.withColumn("revenue_difference", F.col("published_revenue") - F.col("built_revenue"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.functions.windows import resolve_bounds
-from meridian.operators import audit
+from meridian.operators import audit, marts
 from meridian.plans.context import Job
 from meridian.sources.tables import Tables
 
@@ -237,3 +237,36 @@ def audit_cross_mart_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session-mart minus product-mart revenue for all history, last 30 and previous 30 days."""
     job = Job(spark, data_dir)
     return audit.cross_mart_revenue(audit.window_metrics(job.t.sessions, job.t.products, _anchor(job)))
+
+
+MART_RECONCILIATION_SQL = """
+WITH g AS (SELECT event_date::DATE AS d, user_id AS u, session_id AS s, coalesce(marketing_channel, 'Unknown') AS c,
+  coalesce(device, 'Unknown') AS v, coalesce(country, 'Unknown') AS k, count(*) AS events FROM event_facts GROUP BY ALL),
+r AS (SELECT event_date::DATE AS d, user_id AS u, session_id AS s, coalesce(marketing_channel, 'Unknown') AS c,
+  coalesce(device, 'Unknown') AS v, coalesce(country, 'Unknown') AS k, sum(round(item_revenue::DECIMAL(38,10), 2)) AS rev
+  FROM item_facts WHERE is_purchase GROUP BY ALL),
+m AS (SELECT g.d, g.events, coalesce(r.rev, 0) AS rev FROM g LEFT JOIN r
+  ON g.d = r.d AND g.u = r.u AND g.s = r.s AND g.c = r.c AND g.v = r.v AND g.k = r.k),
+bsd AS (SELECT d AS event_date, count(*) AS n, sum(events) AS vol, round(sum(rev), 0) AS rev FROM m GROUP BY d),
+psd AS (SELECT event_date, count(*) AS n, sum(events) AS vol, round(sum(revenue), 0) AS rev FROM published_sessions GROUP BY 1),
+pr AS (SELECT event_date::DATE AS event_date, coalesce(product_type, 'Unknown'), coalesce(item_name, 'Unknown'),
+  coalesce(marketing_channel, 'Unknown'), coalesce(device, 'Unknown'), coalesce(country, 'Unknown'),
+  sum(round(item_revenue::DECIMAL(38,10), 2)) AS revenue, sum(quantity) AS units FROM item_facts WHERE is_purchase GROUP BY ALL),
+bpd AS (SELECT event_date, count(*) AS n, sum(units) AS vol, round(sum(revenue), 0) AS rev FROM pr GROUP BY 1),
+ppd AS (SELECT event_date, count(*) AS n, sum(units) AS vol, round(sum(revenue), 0) AS rev FROM published_products GROUP BY 1),
+u AS (SELECT 'sessions' AS mart, coalesce(b.event_date, p.event_date) AS event_date,
+  coalesce(b.n, 0) AS built_rows, coalesce(b.vol, 0) AS built_volume, coalesce(b.rev, 0) AS built_revenue,
+  coalesce(p.n, 0) AS published_rows, coalesce(p.vol, 0) AS published_volume, coalesce(p.rev, 0) AS published_revenue
+  FROM bsd b FULL OUTER JOIN psd p ON b.event_date = p.event_date
+  UNION ALL
+  SELECT 'products', coalesce(b.event_date, p.event_date), coalesce(b.n, 0), coalesce(b.vol, 0), coalesce(b.rev, 0),
+  coalesce(p.n, 0), coalesce(p.vol, 0), coalesce(p.rev, 0) FROM bpd b FULL OUTER JOIN ppd p ON b.event_date = p.event_date)
+SELECT *, published_revenue - built_revenue AS revenue_difference FROM u
+"""
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the marts rebuilt from the facts against the published marts: rows, volume and revenue."""
+    t = Tables(spark, data_dir)
+    return audit.mart_reconciliation(marts.build_session_mart(t.events, t.items), t.sessions,
+                                     marts.build_product_mart(t.items), t.products)
