@@ -92,8 +92,8 @@ def segment_overlap(sessions: DataFrame, hi: dt.date | None, names=("all", "last
     agg = per_user.groupBy("window_name", "dimension").agg(
         F.count(F.lit(1)).alias("users"), F.sum("memberships").alias("summed_segment_users"),
         F.count_if(F.col("memberships") > 1).alias("multi_segment_users"))
-    grid = _names(sessions, names).crossJoin(
-        sessions.sparkSession.range(1).select(F.explode(F.array(*[F.lit(d) for d in SCOPE])).alias("dimension")))
+    grid = _names(sessions, names).select("window_name",
+                                          F.explode(F.array(*[F.lit(d) for d in SCOPE])).alias("dimension"))
     out = grid.join(agg, ["window_name", "dimension"], "left")
     users = F.coalesce(F.col("users"), F.lit(0))
     summed = F.coalesce(F.col("summed_segment_users"), F.lit(0)).cast("bigint")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.columns import MONEY_SUM, is_true, money
 from meridian.functions.windows import Window, in_range
+from meridian.functions.frames import with_row
 
 SCOPE = ("channel", "device", "country")
 
@@ -26,11 +27,11 @@ def daily_anomalies_mad(sessions: DataFrame) -> DataFrame:
     """
     daily = sessions.groupBy("event_date").agg(F.sum("events").alias("events"))
     med = daily.agg(F.percentile("events", 0.5).alias("m"))
-    dev = daily.crossJoin(med).withColumn("dev", F.abs(F.col("events") - F.col("m")))
+    dev = with_row(daily, med).withColumn("dev", F.abs(F.col("events") - F.col("m")))
     mad = dev.agg(F.percentile("dev", 0.5).alias("mad"))
     z = F.when(F.col("mad") == 0, F.lit(None).cast("double")) \
         .otherwise(F.lit(MAD_SCALE) * (F.col("events") - F.col("m")) / F.col("mad"))
-    out = dev.crossJoin(mad).withColumn("robust_z", z)
+    out = with_row(dev, mad).withColumn("robust_z", z)
     return out.select("event_date", "events", "robust_z",
                       F.coalesce(F.abs("robust_z") >= MAD_CUTOFF, F.lit(False)).alias("is_anomaly"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Window as SW
 from pyspark.sql import functions as F
 
 from meridian.functions.columns import MONEY_SUM, is_true, money, round_half_up, unknown
+from meridian.functions.frames import with_row
 
 # Journey stages of the shop in rank order (event names, exact match).
 JOURNEY_STAGES = ("session_start", "view_item", "add_to_cart", "begin_checkout", "purchase")
@@ -45,7 +46,7 @@ def history_kpis(events: DataFrame, items: DataFrame) -> DataFrame:
         F.min(F.to_date("event_date")).alias("start_date"),
         F.max(F.to_date("event_date")).alias("end_date"))
     rev = sale_lines(items).agg(F.sum(money("item_revenue")).cast(MONEY_SUM).alias("revenue"))
-    return ev.crossJoin(rev).select(
+    return with_row(ev, rev).select(
         "events", "users", "sessions", "purchasers", "purchases", "revenue", "start_date", "end_date",
         (F.datediff("end_date", "start_date") + 1).alias("coverage_days"))
 
@@ -136,7 +137,7 @@ def journey_reach(events: DataFrame) -> DataFrame:
     total = events.agg(F.count_distinct("user_id").alias("all_users"))
     reach = F.when(F.col("all_users") == 0, F.lit(None).cast("double")).otherwise(
         round_half_up(F.lit(100.0) * F.col("users") / F.col("all_users"), 1))
-    return per_stage.crossJoin(F.broadcast(total)).select(
+    return with_row(per_stage, total).select(
         F.col("stage_rank").cast("int").alias("stage_rank"), "stage", "users", reach.alias("reach_pct"))
 
 

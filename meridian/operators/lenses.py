@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.columns import ratio, unknown
 from meridian.operators.history import JOURNEY_STAGES, stage_rank
+from meridian.functions.frames import with_row
 
 
 def _d(c) -> F.Column:
@@ -31,7 +32,7 @@ def retention_gap(kpi: DataFrame) -> DataFrame:
 
 def efficiency(kpi: DataFrame, product_kpi: DataFrame) -> DataFrame:
     """Sessions per user, purchaser rate, records per buyer and item revenue per record (0 on a zero base)."""
-    j = kpi.crossJoin(product_kpi)
+    j = with_row(kpi, product_kpi)
     return j.select(ratio("sessions", "users").alias("sessions_per_user"),
                     ratio("purchasers", "users").alias("purchaser_rate"),
                     ratio("orders", "purchasers").alias("records_per_buyer"),
@@ -49,7 +50,7 @@ def revenue_reconciliation(kpis: DataFrame, product_kpis: DataFrame) -> DataFram
 def trust_readiness(kpi: DataFrame, detail: DataFrame) -> DataFrame:
     """Events, days, users, sessions, grain, groups inspected and a qualified/blocked status."""
     groups = detail.agg(F.count(F.lit(1)).alias("groups_inspected"))
-    j = kpi.crossJoin(groups)
+    j = with_row(kpi, groups)
     ok = (F.col("events") > 0) & (F.col("days") > 0)
     return j.select("events", "days", "users", "sessions",
                     F.lit("session-day-channel-device-country").alias("grain"), "groups_inspected",
@@ -201,8 +202,9 @@ def segment_gap(ranked: DataFrame) -> DataFrame:
                     F.coalesce(F.col("eligible"), F.lit(0)).cast("bigint").alias("eligible"))
 
 
-def uplifts(spark, low: int = 1, high: int = 30) -> DataFrame:
-    return spark.range(low, high + 1).select(F.col("id").cast("int").alias("uplift"))
+def uplift_grid(low: int = 1, high: int = 30) -> F.Column:
+    """One row per uplift percent (1-30) for each input row."""
+    return F.explode(F.sequence(F.lit(low), F.lit(high))).alias("uplift")
 
 
 def capped(count, users, uplift) -> dict:
@@ -220,9 +222,8 @@ def capped_grid(kpi: DataFrame, product_kpi: DataFrame) -> DataFrame:
     """Conversion and return raised by 1-30 % capped at users, with extra records and revenue."""
     kinds = F.array(F.struct(F.lit("conversion").alias("kind"), F.col("purchasers").alias("count")),
                     F.struct(F.lit("return").alias("kind"), F.col("returning_users").alias("count")))
-    base = kpi.crossJoin(product_kpi).select("users", "orders", "product_revenue", F.explode(kinds).alias("k")) \
-        .select("users", "orders", "product_revenue", "k.kind", "k.count")
-    g = base.crossJoin(uplifts(kpi.sparkSession))
+    g = with_row(kpi, product_kpi).select("users", "orders", "product_revenue", F.explode(kinds).alias("k")) \
+        .select("users", "orders", "product_revenue", "k.kind", "k.count", uplift_grid())
     c = capped("count", "users", "uplift")
     return g.select("kind", "uplift", c["base"].alias("base"), c["simulated"].alias("simulated"),
                     c["rate"].alias("rate"), c["incremental"].alias("incremental"), c["relative"].alias("relative"),
@@ -234,7 +235,7 @@ def linear_grid(kpi: DataFrame, product_kpi: DataFrame, product_breakdown: DataF
     """Uncapped linear what-if for purchasers, item revenue and the leading product type."""
     leader = product_breakdown.orderBy(F.col("value").desc(), F.col("name").asc_nulls_last()).limit(1) \
         .select(F.col("name").alias("leader"), F.col("value").alias("leader_value"))
-    one = kpi.crossJoin(product_kpi).join(leader, F.lit(True), "left")
+    one = with_row(kpi, product_kpi).join(leader, F.lit(True), "left")
     kinds = F.array(
         F.struct(F.lit("purchasers").alias("kind"), F.lit(None).cast("string").alias("leader"),
                  _d("purchasers").alias("base"), _d("purchasers").alias("total")),
@@ -242,7 +243,7 @@ def linear_grid(kpi: DataFrame, product_kpi: DataFrame, product_breakdown: DataF
                  _d("product_revenue").alias("base"), _d("product_revenue").alias("total")),
         F.struct(F.lit("leader_revenue").alias("kind"), F.col("leader").alias("leader"),
                  _d("leader_value").alias("base"), _d("product_revenue").alias("total")))
-    rows = one.select(F.explode(kinds).alias("k")).select("k.*").crossJoin(uplifts(kpi.sparkSession))
+    rows = one.select(F.explode(kinds).alias("k")).select("k.*", uplift_grid())
     inc = F.col("base") * F.col("uplift") / 100.0
     return rows.select("kind", "uplift", "leader", "base", inc.alias("increment"), "total",
                        (F.col("total") + inc).alias("new_total"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meridian.functions.columns import is_true, pct, zero_if_null
 from meridian.functions.scope import Scope, can_drill, next_dimension
 from meridian.functions.windows import Window, calendar, in_range, tag_windows
+from meridian.functions.frames import with_row
 
 TREND_PAGES = ("executive", "funnel", "acquisition", "products", "trust")
 
@@ -118,7 +119,7 @@ def breakdown_shares(breakdown: DataFrame, window: Window, top: int = 8) -> Data
     """Share of current and previous totals per segment, p.p. change, and the top segments."""
     totals = breakdown.agg(F.sum("value").alias("T"), F.sum("previous").alias("P"))
     has_prev = F.lit(bool(window.comparison_available)) & (F.coalesce(F.col("P"), F.lit(0)) > 0)
-    s = breakdown.crossJoin(F.broadcast(totals)).select(
+    s = with_row(breakdown, totals).select(
         "name", "value", "previous",
         pct("value", "T", 0.0).alias("share"),
         pct("previous", "P", 0.0).alias("previous_share"),
@@ -193,7 +194,7 @@ def result_context(breakdown: DataFrame, kpi_current: DataFrame, window: Window,
     totals = breakdown.agg(F.sum("value").alias("breakdown_total"), F.sum("previous").alias("previous_total"))
     top = (breakdown.orderBy(F.col("value").desc(), F.col("name").asc_nulls_last()).limit(1)
            .select(F.coalesce("name", F.lit("Unknown")).alias("top_name"), F.col("value").alias("top_value")))
-    one = totals.join(top, F.lit(True), "left").crossJoin(kpi_current.select(F.col("events").alias("rows")))
+    one = with_row(totals.join(top, F.lit(True), "left"), kpi_current.select(F.col("events").alias("rows")))
     total = zero_if_null("breakdown_total")
     dim = next_dimension(page, scope.path)
     return one.select(

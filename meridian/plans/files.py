@@ -47,8 +47,8 @@ def input_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints(spark, data_dir)
 
 
-def record_fingerprints(spark: SparkSession, data_dir: str, tables, out_path: str) -> list:
-    """Write the fingerprints of the given tables' files as one JSON document."""
-    rows = [r.asDict() for r in fingerprints(spark, data_dir, tables).collect()]
-    sinks.write_json_document(spark, {"files": rows}, out_path)
-    return rows
+def record_fingerprints(spark: SparkSession, data_dir: str, tables, out_path: str) -> DataFrame:
+    """Write the fingerprints of the given tables' files as one JSON-lines document (written by Spark)."""
+    rows = fingerprints(spark, data_dir, tables)
+    sinks.write_json_lines(rows, out_path)
+    return spark.read.json(out_path)

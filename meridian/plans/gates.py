@@ -171,13 +171,15 @@ def gate_rollup(spark: SparkSession, data_dir: str, evidence_path: str | None =
     checks = gate_checks(spark, data_dir)
     out = gates.rollup(checks)
     if evidence_path or fail:
-        rows = [r.asDict() for r in checks.collect()]
-        summary = [r.asDict() for r in out.collect()]
-        verdict = summary[0]["verdict"] if summary else "publishable"
         if evidence_path:
-            sinks.write_json_document(spark, {"checks": rows, "rollup": summary, "verdict": verdict}, evidence_path)
-        if fail and verdict == "blocked":
-            raise RuntimeError("publication blocked: " + ", ".join(sorted(r["check"] for r in rows if r["failed"])))
+            # one JSON-lines document: every check with its severity roll-up and the verdict
+            per = out.select("severity", F.col("checks").alias("severity_checks"),
+                             F.col("failed").alias("severity_failed"), "failed_checks", "verdict")
+            sinks.write_json_lines(checks.join(F.broadcast(per), "severity", "left"), evidence_path)
+        verdict = out.select("verdict").first()
+        if fail and verdict is not None and verdict["verdict"] == "blocked":
+            failed = out.where(F.col("severity") == "P1").select("failed_checks").first()["failed_checks"]
+            raise RuntimeError("publication blocked: " + ", ".join(failed))
     return out
 
 
@@ -241,6 +243,5 @@ def audit_evidence(spark: SparkSession, data_dir: str, evidence_path: str | None
     for f in frames[1:]:
         out = out.unionByName(f)
     if evidence_path:
-        doc = {r["section"]: r["payload"] for r in out.collect()}
-        sinks.write_json_document(spark, doc, evidence_path)
+        sinks.write_json_lines(out, evidence_path)
     return out

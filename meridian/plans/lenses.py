@@ -9,6 +9,7 @@ from meridian.functions.scope import PAGES
 from meridian.operators import history, lenses, metrics, pages
 from meridian.plans.context import Job, scope_of
 from meridian.plans.pages import WINDOWS_30_SQL, page_breakdown
+from meridian.functions.frames import with_row
 
 TREND_PAGES = ("executive", "funnel", "acquisition", "products", "trust")
 
@@ -262,6 +263,6 @@ def finding_facts(spark: SparkSession, data_dir: str, period="30") -> DataFrame:
                        .alias("conversion"),
                        F.when(F.col("users") == 0, F.lit(0.0)).otherwise(F.col("returning_users") / F.col("users"))
                        .alias("return_rate"), "events", "days")
-    out = tops.crossJoin(rates).join(gap, "page", "left")
+    out = with_row(tops, rates).join(gap, "page", "left")
     return out.select("page", "top_driver", "top_share", "conversion", "return_rate", "events", "days", "leak_from",
                       "leak_to")

@@ -216,8 +216,8 @@ def test_rollup_verdicts(spark):
 
 
 def test_gate_rollup_writes_evidence_and_fails_when_blocked(spark, sf01):
-    path = os.path.join(_scratch(), "evidence.json")
+    path = os.path.join(_scratch(), "evidence")
     with pytest.raises(RuntimeError, match="blocked"):
         gates.gate_rollup(spark, sf01, evidence_path=path, fail=True)
-    doc = json.load(open(path))
-    assert doc["verdict"] == "blocked" and len(doc["checks"]) == 12
+    doc = spark.read.json(path).collect()
+    assert len(doc) == 12 and {r["verdict"] for r in doc} == {"blocked"}
