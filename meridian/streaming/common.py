@@ -49,9 +49,9 @@ def run_until_caught_up(writer, timeout_s: float | None = None):
     return query
 
 
-def touched_months(batch: DataFrame) -> list:
-    """Distinct months a micro-batch touches (a handful of values)."""
-    return sorted(r[0] for r in batch.select(MONTH).distinct().collect() if r[0] is not None)
+def touched_months(written: DataFrame) -> list:
+    """Distinct months of a batch's written state (partition values: a handful, read from folder names)."""
+    return sorted(r[0] for r in written.select(MONTH).distinct().collect() if r[0] is not None)
 
 
 def overwrite_months(df: DataFrame, path: str) -> None:

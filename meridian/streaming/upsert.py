@@ -26,9 +26,11 @@ DAILY_COLUMNS = ("event_date", "events", "active_users", "sessions", "purchases"
 SESSION_MART_COLUMNS = SESSION_GRAIN + ("events", "purchased", "purchases", "revenue")
 
 
-def _write_state(batch: DataFrame, state_path: str, batch_id: int) -> None:
-    (batch.write.mode("overwrite").option("compression", "zstd").partitionBy(MONTH)
-     .parquet(os.path.join(state_path, f"batch_id={batch_id}")))
+def _write_state(batch: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """Write a batch's contribution under its own batch id (a replay overwrites it) and read it back."""
+    path = os.path.join(state_path, f"batch_id={batch_id}")
+    batch.write.mode("overwrite").option("compression", "zstd").partitionBy(MONTH).parquet(path)
+    return batch.sparkSession.read.parquet(path)
 
 
 def _state(spark: SparkSession, state_path: str, months) -> DataFrame:
@@ -67,9 +69,8 @@ def upsert_daily_mart(spark: SparkSession, source_path: str, table_path: str, st
     schema = spark.read.parquet(source_path).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        contribution = daily_contribution(batch)
-        _write_state(contribution, state_path, batch_id)
-        months = touched_months(contribution)
+        written = _write_state(daily_contribution(batch), state_path, batch_id)
+        months = touched_months(written)
         if months:
             overwrite_months(daily_from_state(_state(spark, state_path, months)), table_path)
 
@@ -125,9 +126,8 @@ def stream_session_mart(spark: SparkSession, events_path: str, items_path: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = batch.where(F.col("_fact") == "event")
         items = batch.where(F.col("_fact") == "item")
-        contribution = session_contribution(events, items)
-        _write_state(contribution, state_path, batch_id)
-        months = touched_months(contribution)
+        written = _write_state(session_contribution(events, items), state_path, batch_id)
+        months = touched_months(written)
         if months:
             overwrite_months(session_mart_from_state(_state(spark, state_path, months)), table_path)
 
