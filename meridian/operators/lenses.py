@@ -77,15 +77,21 @@ def peak_days(series: DataFrame) -> DataFrame:
     return top.select("page", F.col("event_date").alias("peak_date"), _d("value").alias("peak_value"))
 
 
-def trend_stats(series: DataFrame, pages) -> DataFrame:
-    """Per page: points, mean, population sd, cv, first, last and relative change of the dense series."""
+def trend_stats(series: DataFrame, pages=None) -> DataFrame:
+    """Per page: points, mean, population sd, cv, first, last and relative change of the dense series.
+
+    ``pages`` lists the pages to report even without points; None reports the pages present.
+    """
     agg = series.groupBy("page").agg(
         F.count(F.lit(1)).alias("points"), F.avg(_d("value")).alias("mean"),
         F.stddev_pop(_d("value")).alias("sd"),
         F.min_by(_d("value"), F.col("event_date")).alias("first"),
         F.max_by(_d("value"), F.col("event_date")).alias("last"))
-    grid = series.sparkSession.range(1).select(F.explode(F.array(*[F.lit(p) for p in pages])).alias("page"))
-    j = grid.join(agg, "page", "left")
+    if pages is None:
+        j = agg
+    else:
+        grid = series.sparkSession.range(1).select(F.explode(F.array(*[F.lit(p) for p in pages])).alias("page"))
+        j = grid.join(agg, "page", "left")
     def z(c):
         return F.coalesce(F.col(c), F.lit(0.0))
 

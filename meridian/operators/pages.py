@@ -207,3 +207,23 @@ def result_context(breakdown: DataFrame, kpi_current: DataFrame, window: Window,
         *[F.lit(v).cast("date").alias(n) for n, v in (
             ("current_start", window.current_start), ("current_end", window.current_end),
             ("previous_start", window.previous_start), ("previous_end", window.previous_end))])
+
+
+def segment_daily_users(sessions: DataFrame, window: Window, dim: str = "channel") -> DataFrame:
+    """Dense daily distinct users per segment of ``dim`` over the current window (0 on quiet days).
+
+    Each segment present in the window gets one row per window day, generated
+    with ``sequence`` per segment; a null segment is a segment of its own.
+    """
+    start, end = window.dates("current")
+    rows = _current(sessions, window)
+    daily = rows.groupBy(F.col(dim).alias("segment"), F.to_date("event_date").alias("d")).agg(
+        F.count_distinct("user_id").alias("v"))
+    if start is None:
+        return daily.select("segment", F.col("d").alias("event_date"), F.col("v").cast("double").alias("value"))
+    segments = daily.select("segment").distinct()
+    grid = segments.select(F.col("segment").alias("g"),
+                           F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("event_date"))
+    cond = grid["g"].eqNullSafe(daily["segment"]) & (grid["event_date"] == daily["d"])
+    return grid.join(daily, cond, "left").select(F.col("g").alias("segment"), "event_date",
+                                                 F.coalesce(F.col("v"), F.lit(0)).cast("double").alias("value"))

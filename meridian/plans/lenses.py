@@ -266,3 +266,25 @@ def finding_facts(spark: SparkSession, data_dir: str, period="30") -> DataFrame:
     out = with_row(tops, rates).join(gap, "page", "left")
     return out.select("page", "top_driver", "top_share", "conversion", "return_rate", "events", "days", "leak_from",
                       "leak_to")
+
+
+TREND_STATS_BY_CHANNEL_30_DAY_SQL = WINDOWS_30_SQL + """,
+d AS (SELECT channel, event_date, count(DISTINCT user_id) AS v FROM published_sessions, w
+      WHERE event_date BETWEEN cs AND ce GROUP BY channel, event_date),
+g AS (SELECT DISTINCT channel FROM d),
+cal AS (SELECT unnest(generate_series(cs, ce, INTERVAL 1 DAY))::DATE AS event_date FROM w),
+s AS (SELECT g.channel, cal.event_date, coalesce(d.v, 0)::DOUBLE AS value FROM g CROSS JOIN cal
+      LEFT JOIN d ON d.channel IS NOT DISTINCT FROM g.channel AND d.event_date = cal.event_date),
+a AS (SELECT channel, count(*) AS points, avg(value) AS mean, stddev_pop(value) AS sd,
+      arg_min(value, event_date) AS first, arg_max(value, event_date) AS last FROM s GROUP BY channel)
+SELECT channel, points, mean, sd, CASE WHEN mean = 0 THEN 0.0 ELSE sd / mean END AS cv, first, last,
+  CASE WHEN points <= 1 OR first = 0 THEN NULL ELSE (last - first) / first END AS change FROM a
+"""
+
+
+def lens_trend_stats_by_channel(spark: SparkSession, data_dir: str, period="30") -> DataFrame:
+    """Stability of the daily distinct-user series of each channel in the current window."""
+    job = Job(spark, data_dir)
+    series = pages.segment_daily_users(job.t.sessions, job.window(period), "channel")
+    stats = lenses.trend_stats(series.withColumnRenamed("segment", "page"))
+    return stats.withColumnRenamed("page", "channel")
