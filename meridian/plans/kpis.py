@@ -9,7 +9,7 @@ from meridian.functions import windows as W
 from meridian.operators import metrics
 from meridian.plans.context import Job, scope_of
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 WINDOW_RANGES_SQL = """
 WITH b AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM published_sessions),
 p AS (SELECT * FROM (VALUES ('7', 7), ('30', 30), ('all', NULL)) AS t(period, n))

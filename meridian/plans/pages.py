@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meridian.operators import metrics, pages
 from meridian.plans.context import Job, scope_of
 
-# Global 30-day windows of the session mart, shared by the reference SQL below.
+# Global 30-day windows of the session mart, shared by the expected-result SQL below.
 WINDOWS_30_SQL = """WITH b AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM published_sessions),
 w AS (SELECT greatest(lo, hi - 29) AS cs, hi AS ce, hi - 59 AS ps, hi - 30 AS pe, lo <= hi - 59 AS avail FROM b)"""
 
