@@ -106,7 +106,7 @@ def kpi_cards(sessions: DataFrame, products: DataFrame, catalog: DataFrame, wind
     available = F.lit(bool(window.comparison_available))
     delta = F.when(available & (F.col("previous") != 0),
                    (F.col("value") - F.col("previous")) / F.abs(F.col("previous")))
-    improvement = F.broadcast(catalog.select("metric_id", "improvement"))
+    improvement = catalog.select("metric_id", "improvement")
     out = wide.withColumn("delta", delta).join(improvement, "metric_id", "left")
     d = F.col("delta")
     direction = (F.when(d.isNull(), F.lit(None).cast("string"))
