@@ -110,13 +110,16 @@ def calendar_periods(sessions: DataFrame, lo: dt.date | None, hi: dt.date | None
         prev = F.when(F.col("grain") == g, _previous_start(g, F.col("period_start"))).otherwise(prev)
     periods = starts.withColumn("period_end", end).withColumn("prev_start", prev) \
         .where((F.col("period_start") >= F.lit(lo)) & (F.col("period_end") <= F.lit(hi)))
-    rows = sessions.where(in_range(lo, hi)).select(
+    # one row per (day, user) before fanning out to the four grains
+    user_days = sessions.where(in_range(lo, hi)).groupBy("event_date", "user_id").agg(
+        F.sum("events").alias("events"), F.max(is_true("purchased").cast("int")).alias("p"))
+    rows = user_days.select(
         F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.to_date(F.date_trunc(g, "event_date"))
-                                     .alias("period_start")) for g in GRAINS])).alias("p"),
-        "user_id", "events", "purchased").select("p.*", "user_id", "events", "purchased")
+                                     .alias("period_start")) for g in GRAINS])).alias("g"),
+        "user_id", "events", "p").select("g.*", "user_id", "events", "p")
     agg = rows.groupBy("grain", "period_start").agg(
         F.count_distinct("user_id").alias("users"), F.sum("events").alias("events"),
-        F.count_distinct(F.when(is_true("purchased"), F.col("user_id"))).alias("purchasers"))
+        F.count_distinct(F.when(F.col("p") == 1, F.col("user_id"))).alias("purchasers"))
     out = periods.join(agg, ["grain", "period_start"], "left")
     return out.select("grain", "period_start", "period_end",
                       F.coalesce(F.col("users"), F.lit(0)).alias("users"),
