@@ -205,10 +205,10 @@ def audit_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None
 
 
 def audit_evidence(spark: SparkSession, data_dir: str, evidence_path: str | None = None) -> DataFrame:
-    """Run the whole audit and gather it as one evidence document (one row per section).
+    """Run the whole audit as one evidence document: (section, payload) with one JSON row per result row.
 
-    Each section is a small aggregate result; it is serialised to JSON on the
-    cluster.  Given ``evidence_path`` the document is also written there.
+    Rows are serialised to JSON on the executors.  Given ``evidence_path`` the
+    document is also written there as JSON lines.
     """
     job = Job(spark, data_dir)
     t, hi = job.t, job.bounds.hi
@@ -236,8 +236,9 @@ def audit_evidence(spark: SparkSession, data_dir: str, evidence_path: str | None
         "manifest": audit_manifest(spark, data_dir),
         "findings": gate_rollup(spark, data_dir),
     }
-    frames = [df.agg(F.lit(name).alias("section"), F.count(F.lit(1)).alias("rows"),
-                     F.to_json(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).alias("payload"))
+    # one evidence row per result row: no section is gathered into a single task
+    frames = [df.select(F.lit(name).alias("section"),
+                        F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("payload"))
               for name, df in sections.items()]
     out = frames[0]
     for f in frames[1:]:
