@@ -66,12 +66,31 @@ def window_for(bounds: Bounds, period: str | int) -> Window:
     return Window(period, current_start, hi, previous_start, previous_end, lo <= previous_start)
 
 
-def in_range(start: dt.date | None, end: dt.date | None, date_col: str = "event_date") -> Column:
-    """Inclusive date predicate on literals; an undefined range matches nothing."""
+MONTH_COL = "event_month"
+
+
+def in_range(start: dt.date | None, end: dt.date | None, date_col: str = "event_date",
+             month_col: str | None = None) -> Column:
+    """Inclusive date predicate on literals; an undefined range matches nothing.
+
+    With ``month_col`` (the 'yyyy-MM' partition column of a mart written by
+    this library) the same range is also stated on the months, so whole month
+    folders outside the window are skipped (partition pruning).
+    """
     if start is None or end is None:
         return F.lit(False)
     c = F.to_date(F.col(date_col))
-    return (c >= F.lit(start)) & (c <= F.lit(end))
+    pred = (c >= F.lit(start)) & (c <= F.lit(end))
+    if month_col:
+        m = F.col(month_col)
+        pred = pred & (m >= F.lit(start.strftime("%Y-%m"))) & (m <= F.lit(end.strftime("%Y-%m")))
+    return pred
+
+
+def window_filter(df: DataFrame, start: dt.date | None, end: dt.date | None, date_col: str = "event_date") -> DataFrame:
+    """Rows of ``df`` within [start, end], pruning month partitions when the table has them."""
+    month = MONTH_COL if MONTH_COL in df.columns else None
+    return df.where(in_range(start, end, date_col, month))
 
 
 def tag_windows(df: DataFrame, window: Window, which=("current", "previous"), date_col: str = "event_date") -> DataFrame:
@@ -82,9 +101,10 @@ def tag_windows(df: DataFrame, window: Window, which=("current", "previous"), da
     """
     tag = F.lit(None).cast("string")
     keep = F.lit(False)
+    month = MONTH_COL if MONTH_COL in df.columns else None
     for name in reversed(list(which)):
         start, end = window.dates(name)
-        pred = in_range(start, end, date_col)
+        pred = in_range(start, end, date_col, month)
         tag = F.when(pred, F.lit(name)).otherwise(tag)
         keep = keep | pred
     return df.where(keep).withColumn("window", tag)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.columns import MONEY_SUM, is_true, money
-from meridian.functions.windows import Window, in_range
+from meridian.functions.windows import Window, window_filter
 from meridian.functions.frames import with_row
 
 SCOPE = ("channel", "device", "country")
@@ -39,11 +39,11 @@ def daily_anomalies_mad(sessions: DataFrame) -> DataFrame:
 def hhi(sessions: DataFrame, products: DataFrame, window: Window) -> DataFrame:
     """Herfindahl-Hirschman index of users per channel/device/country and revenue per product type."""
     start, end = window.dates("current")
-    s = sessions.where(in_range(start, end))
+    s = window_filter(sessions, start, end)
     dims = F.array(*[F.struct(F.lit(d).alias("source"), F.col(d).alias("segment")) for d in SCOPE])
     users = s.select(F.explode(dims).alias("d"), "user_id").select("d.source", "d.segment", "user_id") \
         .groupBy("source", "segment").agg(F.count_distinct("user_id").cast("double").alias("value"))
-    revenue = products.where(in_range(start, end)).groupBy(F.col("product_type").alias("segment")) \
+    revenue = window_filter(products, start, end).groupBy(F.col("product_type").alias("segment")) \
         .agg(F.sum("revenue").cast("double").alias("value")).select(F.lit("product_type").alias("source"),
                                                                      "segment", "value")
     seg = users.unionByName(revenue)
@@ -111,7 +111,7 @@ def calendar_periods(sessions: DataFrame, lo: dt.date | None, hi: dt.date | None
     periods = starts.withColumn("period_end", end).withColumn("prev_start", prev) \
         .where((F.col("period_start") >= F.lit(lo)) & (F.col("period_end") <= F.lit(hi)))
     # one row per (day, user) before fanning out to the four grains
-    user_days = sessions.where(in_range(lo, hi)).groupBy("event_date", "user_id").agg(
+    user_days = window_filter(sessions, lo, hi).groupBy("event_date", "user_id").agg(
         F.sum("events").alias("events"), F.max(is_true("purchased").cast("int")).alias("p"))
     rows = user_days.select(
         F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.to_date(F.date_trunc(g, "event_date"))

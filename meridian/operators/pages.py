@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.columns import is_true, pct, zero_if_null
 from meridian.functions.scope import Scope, can_drill, next_dimension
-from meridian.functions.windows import Window, calendar, in_range, tag_windows
+from meridian.functions.windows import Window, calendar, tag_windows, window_filter
 from meridian.functions.frames import with_row
 
 TREND_PAGES = ("executive", "funnel", "acquisition", "products", "trust")
@@ -22,7 +22,7 @@ TREND_PAGES = ("executive", "funnel", "acquisition", "products", "trust")
 
 def _current(df: DataFrame, window: Window) -> DataFrame:
     start, end = window.dates("current")
-    return df.where(in_range(start, end))
+    return window_filter(df, start, end)
 
 
 def _purchaser() -> F.Column:

@@ -221,3 +221,17 @@ def test_gate_rollup_writes_evidence_and_fails_when_blocked(spark, sf01):
         gates.gate_rollup(spark, sf01, evidence_path=path, fail=True)
     doc = spark.read.json(path).collect()
     assert len(doc) == 12 and {r["verdict"] for r in doc} == {"blocked"}
+
+
+def test_month_partitioned_marts_prune_and_agree(spark, sf01):
+    from meridian.plans import kpis, pages
+    d = _scratch()
+    for t in ("web_export", "event_facts", "item_facts", "channel_rules", "metric_catalog"):
+        os.symlink(os.path.join(sf01, f"{t}.parquet"), os.path.join(d, f"{t}.parquet"))
+    for t in ("published_sessions", "published_products"):
+        sinks.write_mart(read_table(spark, sf01, t), os.path.join(d, f"{t}.parquet"))
+    for fn in (kpis.kpi_window, kpis.product_kpi_window, pages.breakdown_segments, pages.detail_audience,
+               pages.trend_retention, pages.breakdown_products):
+        assert _bag(fn(spark, d)) == _bag(fn(spark, sf01)), fn.__name__
+    plan = kpis.kpi_window(spark, d, period="7")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_month" in plan.split("PartitionFilters")[1][:400]
