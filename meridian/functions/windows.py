@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PERIODS = ("7", "30", "all")
+MONTH_COL = "event_month"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,16 @@ class Window:
 
 
 def resolve_bounds(sessions: DataFrame, date_col: str = "event_date") -> Bounds:
-    """Min and max day of a mart: one tiny aggregate, collected as one row."""
+    """Min and max day of a mart: one tiny aggregate, collected as one row.
+
+    A mart partitioned by month is first narrowed to its first and last month
+    partitions (their names), so only those two months are scanned for days.
+    """
+    if MONTH_COL in sessions.columns:
+        months = sessions.agg(F.min(MONTH_COL).alias("a"), F.max(MONTH_COL).alias("b")).first()
+        if months["a"] is None:
+            return Bounds(None, None)
+        sessions = sessions.where(F.col(MONTH_COL).isin(months["a"], months["b"]))
     row = sessions.agg(F.min(F.to_date(date_col)).alias("lo"), F.max(F.to_date(date_col)).alias("hi")).first()
     return Bounds(row["lo"], row["hi"])
 
@@ -66,9 +76,6 @@ def window_for(bounds: Bounds, period: str | int) -> Window:
     return Window(period, current_start, hi, previous_start, previous_end, lo <= previous_start)
 
 
-MONTH_COL = "event_month"
-
-
 def in_range(start: dt.date | None, end: dt.date | None, date_col: str = "event_date",
              month_col: str | None = None) -> Column:
     """Inclusive date predicate on literals; an undefined range matches nothing.

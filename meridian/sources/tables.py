@@ -23,8 +23,12 @@ _SCHEMAS: dict = {}
 
 
 def _signature(path: str):
-    """Identity of a stored table for schema reuse: path, size and modification time."""
-    if "://" in path or not os.path.exists(path):
+    """Identity of a single-file table for reuse: path, size and modification time.
+
+    Folders (part files, partitions) get none: rewriting a partition below a
+    folder does not change the folder's own modification time.
+    """
+    if "://" in path or not os.path.isfile(path):
         return None
     st = os.stat(path)
     return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
