@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.columns import flag, is_true, ratio, zero_if_null
+from meridian.functions.columns import is_true, ratio, zero_if_null
 from meridian.functions.scope import Scope
 from meridian.functions.windows import Window, tag_windows
 
@@ -24,21 +24,6 @@ def _window_names(df: DataFrame, which) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*[F.lit(w) for w in which])).alias("window"))
 
 
-def user_day_rollup(rows: DataFrame, keys=("window",)) -> DataFrame:
-    """Per (keys, user_id, event_date): purchase flag and additive sums."""
-    keys = list(keys)
-    return (rows.groupBy(*keys, "user_id", "event_date")
-            .agg(F.max(flag("purchased")).alias("p"), F.sum("purchases").alias("o"),
-                 F.sum("revenue").alias("r"), F.sum("events").alias("e")))
-
-
-def per_user(user_day: DataFrame, keys=("window",)) -> DataFrame:
-    """Per (keys, user_id): active days, purchase flag and sums."""
-    return (user_day.groupBy(*keys, "user_id")
-            .agg(F.count(F.lit(1)).alias("d"), F.max("p").alias("p"), F.sum("o").alias("o"),
-                 F.sum("r").alias("r"), F.sum("e").alias("e")))
-
-
 def session_kpis(sessions: DataFrame, window: Window, scope: Scope = Scope(),
                  which=("current", "previous")) -> DataFrame:
     """Session-mart KPIs, one row per requested window (zeros for an empty window).
