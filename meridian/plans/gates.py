@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,8 +191,7 @@ def audit_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None
     the session's shared checkpoint folder, then read back and checked.
     """
     if manifest_path is None:
-        folder = checkpoint_dir(spark, os.path.join(os.environ.get("TMPDIR", "/tmp"), "meridian-checkpoints"))
-        manifest_path = os.path.join(folder, f"mart-manifest-{os.getpid()}-{id(spark)}.json")
+        manifest_path = os.path.join(checkpoint_dir(spark), f"mart-manifest-{uuid.uuid4().hex}.json")
         build.mart_manifest(spark, data_dir, manifest_path)
     doc = sinks.read_json_document(spark, manifest_path) or {"marts": {}}
     declared = [(m, v.get("rows"), v.get("bytes")) for m, v in doc.get("marts", {}).items()]

@@ -44,7 +44,6 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")

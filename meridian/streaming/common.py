@@ -30,7 +30,7 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's outputs inside the shared checkpoint folder of the cluster."""
-    base = checkpoint_dir(spark, os.path.join(os.environ.get("TMPDIR", "/tmp"), "meridian-checkpoints"))
+    base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
