@@ -105,3 +105,11 @@ def kpi_cards(spark: SparkSession, data_dir: str, period="7", channel=None, devi
                              scope_of(channel, device, country))
 
 
+
+
+def kpi_cards_by_segment(spark: SparkSession, data_dir: str, dimension="channel", period="7", channel=None,
+                         device=None, country=None) -> DataFrame:
+    """KPI cards of every segment of a dimension (channel, device or country) in one job."""
+    job = Job(spark, data_dir)
+    return metrics.kpi_cards_by_segment(job.t.sessions, job.t.products, job.t("metric_catalog"), job.window(period),
+                                        dimension, scope_of(channel, device, country))

@@ -128,3 +128,18 @@ def test_detail_retention_with_path(spark, sf01, marts):
     got = {x["driver"]: (x["active_users"], x["returning_users"])
            for x in pages.detail_retention(spark, sf01, path=[("device", "mobile")]).collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("dimension, period", [("channel", "7"), ("device", "30")])
+def test_cards_by_segment_equal_scoped_cards(spark, sf01, marts, dimension, period):
+    """One pass over all segments gives the same cards as one scoped job per segment."""
+    s, _ = marts
+    by = {(r["segment"], r["metric_id"]): (r["value"], r["previous"], r["delta"], r["direction"])
+          for r in kpis.kpi_cards_by_segment(spark, sf01, dimension, period).collect()}
+    segments = {k[0] for k in by}
+    assert segments == set(s[dimension].dropna().unique()) | ({None} if s[dimension].isna().any() else set())
+    for seg in sorted(x for x in segments if x is not None)[:4]:
+        scoped = kpis.kpi_cards(spark, sf01, period, **{dimension: seg}).collect()
+        for r in scoped:
+            got = by[(seg, r["metric_id"])]
+            assert got[:2] == pytest.approx((r["value"], r["previous"])) and got[3] == r["direction"]
