@@ -22,10 +22,16 @@ def stream_path(path: str) -> str:
     return os.path.join(folder, "[" + glob.escape(name[0]) + "]" + glob.escape(name[1:]))
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read Parquet files under ``path`` as a stream, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false").parquet(stream_path(path)))
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet files under ``path`` as a stream, oldest first.
+
+    ``max_files_per_trigger`` bounds the files per micro-batch (None: all
+    files available when the batch is planned).
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(path))
 
 
 def job_folder(spark: SparkSession, name: str) -> str:

@@ -17,7 +17,7 @@ from meridian.streaming.common import file_stream, run_until_caught_up
 
 
 def ingest_export_shards(spark: SparkSession, source_path: str, out_dir: str, checkpoint_location: str,
-                         max_files_per_trigger: int = 1, timeout_s: float | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Flatten every shard available under ``source_path`` into ``out_dir``; return the table."""
     check_schema(spark, source_path)
     flat = flatten_export(file_stream(spark, source_path, EXPORT_SCHEMA, max_files_per_trigger))

@@ -63,7 +63,7 @@ def daily_from_state(state: DataFrame) -> DataFrame:
 
 
 def upsert_daily_mart(spark: SparkSession, source_path: str, table_path: str, state_path: str,
-                      checkpoint_location: str, max_files_per_trigger: int = 1,
+                      checkpoint_location: str, max_files_per_trigger: int | None = None,
                       timeout_s: float | None = None) -> DataFrame:
     """Consume event-fact files as a stream and keep the daily table current; return the table."""
     schema = spark.read.parquet(source_path).schema
@@ -112,7 +112,7 @@ def session_mart_from_state(state: DataFrame) -> DataFrame:
 
 
 def stream_session_mart(spark: SparkSession, events_path: str, items_path: str, table_path: str,
-                        state_path: str, checkpoint_location: str, max_files_per_trigger: int = 1,
+                        state_path: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
                         timeout_s: float | None = None) -> DataFrame:
     """Maintain the session mart from event and item fact files read as streams; return the mart."""
     ev_schema = spark.read.parquet(events_path).schema

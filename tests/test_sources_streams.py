@@ -95,9 +95,9 @@ def test_ingest_survives_restart_without_loss_or_duplicates(spark, sf01):
     landing = os.path.join(d, "landing")
     _land(shards, landing, 2)
     out, ck = os.path.join(d, "out"), os.path.join(d, "ck")
-    ingest.ingest_export_shards(spark, landing, out, ck)
+    ingest.ingest_export_shards(spark, landing, out, ck, max_files_per_trigger=1)
     _land(shards, landing, 3)
-    ingest.ingest_export_shards(spark, landing, out, ck)
+    ingest.ingest_export_shards(spark, landing, out, ck, max_files_per_trigger=1)
     final = ingest.ingest_export_shards(spark, landing, out, ck)
     expected = export.flatten_export(spark, sf01)
     assert _bag(final) == _bag(expected)
@@ -109,10 +109,10 @@ def test_daily_upsert_survives_restart(spark, sf01):
     landing = os.path.join(d, "landing")
     _land(parts, landing, 1)
     args = (os.path.join(d, "daily"), os.path.join(d, "state"), os.path.join(d, "ck"))
-    upsert.upsert_daily_mart(spark, landing, *args)
+    upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1)
     _land(parts, landing, 3)
-    upsert.upsert_daily_mart(spark, landing, *args)
-    final = upsert.upsert_daily_mart(spark, landing, *args)
+    upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1)
+    final = upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1)
     assert _bag(final) == _bag(build.build_daily_mart(spark, sf01))
 
 
@@ -124,9 +124,9 @@ def test_session_mart_stream_survives_restart(spark, sf01):
     _land(ev, le, 1)
     _land(it, li, 2)  # items may arrive before their events
     args = (os.path.join(d, "mart"), os.path.join(d, "state"), os.path.join(d, "ck"))
-    upsert.stream_session_mart(spark, le, li, *args)
+    upsert.stream_session_mart(spark, le, li, *args, max_files_per_trigger=1)
     _land(ev, le, 2)
-    final = upsert.stream_session_mart(spark, le, li, *args)
+    final = upsert.stream_session_mart(spark, le, li, *args, max_files_per_trigger=1)
     expected = build.build_session_mart(spark, sf01)
     assert final.count() == final.select(*upsert.SESSION_GRAIN).distinct().count()
     assert _bag(final) == _bag(expected)
