@@ -59,6 +59,7 @@ def trust_readiness(kpi: DataFrame, detail: DataFrame) -> DataFrame:
 
 def index_change(trend: DataFrame) -> DataFrame:
     """Series rebased to 100 at the first day, and day-over-day percent change."""
+    # a dense daily series: one row per window day, so one ordered partition is small
     w = SW.orderBy("event_date")
     first = F.first("value").over(w.rowsBetween(SW.unboundedPreceding, SW.unboundedFollowing))
     prev = F.lag("value").over(w)
@@ -143,6 +144,7 @@ def concentration(breakdowns: DataFrame, denominators: DataFrame, sources) -> Da
 
 
 def _adjacent_gaps(stages: DataFrame, part=()) -> DataFrame:
+    # at most five journey stages per partition
     w = SW.partitionBy(*part).orderBy("stage_rank") if part else SW.orderBy("stage_rank")
     pairs = stages.select(*part, F.col("stage").alias("from_stage"), F.col("users").alias("from_users"),
                           F.lead("stage").over(w).alias("to_stage"), F.lead("users").over(w).alias("to_users"),
