@@ -235,3 +235,11 @@ def test_month_partitioned_marts_prune_and_agree(spark, sf01):
         assert _bag(fn(spark, d)) == _bag(fn(spark, sf01)), fn.__name__
     plan = kpis.kpi_window(spark, d, period="7")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_month" in plan.split("PartitionFilters")[1][:400]
+
+
+def test_export_rows_know_their_shard_file(spark, sf01):
+    d = _scratch()
+    _split(spark, os.path.join(sf01, "web_export.parquet"), d, "table_suffix", 2)
+    raw = ex.read_export(spark, os.path.join(d, "part-*"), with_file=True)
+    per_file = {r["source_file"]: r["n"] for r in raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert len(per_file) == 2 and sum(per_file.values()) == read_table(spark, sf01, "web_export").count()
