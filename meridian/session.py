@@ -15,12 +15,33 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per scan split and per shuffle partition on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict:
+    """Partition sizing for a given input volume and cluster size.
+
+    Scan splits and shuffle partitions of about ``partition_bytes`` each, and at
+    least three shuffle partitions per core so that AQE can coalesce small ones
+    and split skewed ones (e.g. 100 TB on 8,000 cores: ~400,000 partitions).
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "meridian",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    On a cluster, leave ``master`` to spark-submit and size ``shuffle_partitions``
-    to the data (AQE coalesces small partitions at run time).
+    On a cluster, leave ``master`` to spark-submit, pass ``shuffle_partitions=None``
+    and size partitions to the data with ``extra=scale_conf(input_bytes, cores)``
+    (AQE then coalesces small partitions and splits skewed ones at run time).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

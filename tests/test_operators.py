@@ -199,3 +199,10 @@ def test_shares_and_top8(spark):
     assert len(out) == 8 and out[0]["name"] == "s0"
     assert sum(r["value"] for r in out) < 55 and out[0]["share"] == pytest.approx(100 * 10 / 55)
     assert out[0]["delta_pp"] == pytest.approx(100 * 10 / 55 - 10.0)
+
+
+def test_scale_conf_sizes_partitions():
+    from meridian.session import scale_conf
+    conf = scale_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(10 * 2**20, 8)["spark.sql.shuffle.partitions"]) == 24
