@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.columns import is_true, ratio, zero_if_null
+from meridian.functions.columns import is_true, zero_if_null
 from meridian.functions.scope import Scope
 from meridian.functions.windows import Window, tag_windows
 
@@ -94,25 +94,18 @@ def _cards(sessions: DataFrame, products: DataFrame, catalog: DataFrame, window:
         w = w.select("window", *by, *[zero_if_null(c).alias(c) for c in SESSION_KPIS + ("product_revenue",)])
     else:
         w = s.join(p, "window")
-    values = w.select(
-        "window", *by,
-        F.col("users").cast("double").alias("users"),
-        F.col("sessions").cast("double").alias("sessions"),
-        F.col("purchasers").cast("double").alias("purchasers"),
-        F.col("orders").cast("double").alias("orders"),
-        ratio("purchasers", "users").alias("conversion"),
-        ratio("returning_users", "users").alias("return"),
-        F.col("product_revenue").cast("double").alias("revenue"),
-        F.col("revenue").cast("double").alias("session_revenue"),
-        F.col("events").cast("double").alias("rows"),
-        F.col("days").cast("double").alias("days"))
-    long = values.select("window", *by, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric_id"), F.col(f"`{m}`").alias("v")) for m in CARD_METRICS])).alias("m"))
-    long = long.select("window", *by, "m.metric_id", "m.v")
+    # ratios are 0 when there are no users; every card value is a double
+    conv = "CASE WHEN users = 0 THEN 0D ELSE purchasers / users END"
+    ret = "CASE WHEN users = 0 THEN 0D ELSE returning_users / users END"
+    cards = {"users": "users", "sessions": "sessions", "purchasers": "purchasers", "orders": "orders",
+             "conversion": conv, "return": ret, "revenue": "product_revenue", "session_revenue": "revenue",
+             "rows": "events", "days": "days"}
+    stack = ", ".join(f"'{m}', CAST({e} AS DOUBLE)" for m, e in cards.items())
+    long = w.selectExpr(*[f"`{k}`" for k in ["window", *by]], f"stack({len(cards)}, {stack}) AS (metric_id, v)")
     # a segment missing from one window reads 0 there
-    wide = (long.groupBy(*by, "metric_id")
-            .agg(F.coalesce(F.max(F.when(F.col("window") == "current", F.col("v"))), F.lit(0.0)).alias("value"),
-                 F.coalesce(F.max(F.when(F.col("window") == "previous", F.col("v"))), F.lit(0.0)).alias("previous")))
+    wide = long.groupBy(*by, "metric_id").agg(
+        F.expr("coalesce(max(CASE WHEN window = 'current' THEN v END), 0D)").alias("value"),
+        F.expr("coalesce(max(CASE WHEN window = 'previous' THEN v END), 0D)").alias("previous"))
     available = F.lit(bool(window.comparison_available))
     delta = F.when(available & (F.col("previous") != 0),
                    (F.col("value") - F.col("previous")) / F.abs(F.col("previous")))
