@@ -243,3 +243,11 @@ def test_export_rows_know_their_shard_file(spark, sf01):
     raw = ex.read_export(spark, os.path.join(d, "part-*"), with_file=True)
     per_file = {r["source_file"]: r["n"] for r in raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert len(per_file) == 2 and sum(per_file.values()) == read_table(spark, sf01, "web_export").count()
+
+
+def test_inspect_schema_reports_declared_nullability(spark):
+    d = _scratch()
+    df = spark.createDataFrame([(1, "a")], "k bigint not null, v string")
+    df.write.parquet(os.path.join(d, "metric_catalog.parquet"))
+    rows = {r["name"]: r["nullable"] for r in files.inspect_schema(spark, d, ("metric_catalog",)).collect()}
+    assert rows == {"k": False, "v": True}
