@@ -65,7 +65,8 @@ def session_kpis(sessions: DataFrame, window: Window, scope: Scope = Scope(),
         out = _join_keys(totals, returning, keys, "left")
     else:
         out = _window_names(sessions, which).join(totals, "window", "left").join(returning, "window", "left")
-    return out.select(*keys, *[zero_if_null(m).alias(m) for m in SESSION_KPIS])
+    # revenue of a mart built here is DECIMAL cents; whole units are reported, rounded half up
+    return out.select(*keys, *[zero_if_null(F.round(m) if m == "revenue" else m).alias(m) for m in SESSION_KPIS])
 
 
 def product_kpis(products: DataFrame, window: Window, scope: Scope = Scope(),

@@ -177,9 +177,10 @@ def test_built_marts_are_monthly_zstd_and_in_the_manifest(spark, sf01):
     out = _scratch()
     back = build.build_session_mart(spark, sf01, out_dir=out)
     build.build_product_mart(spark, sf01, out_dir=out)
-    months = sorted(x for x in os.listdir(os.path.join(out, "growth_sessions")) if x.startswith("event_month="))
+    mart_dir = os.path.join(out, "published_sessions.parquet")
+    months = sorted(x for x in os.listdir(mart_dir) if x.startswith("event_month="))
     assert months == ["event_month=2025-03", "event_month=2025-04", "event_month=2025-05", "event_month=2025-06"]
-    some = [f for f in os.listdir(os.path.join(out, "growth_sessions", months[0])) if f.endswith(".parquet")]
+    some = [f for f in os.listdir(os.path.join(mart_dir, months[0])) if f.endswith(".parquet")]
     assert some and all(".zstd." in f for f in some)
     doc = json.load(open(os.path.join(out, build.MANIFEST_FILE)))
     assert doc["marts"]["growth_sessions"]["rows"] == back.count()
@@ -251,3 +252,19 @@ def test_inspect_schema_reports_declared_nullability(spark):
     df.write.parquet(os.path.join(d, "metric_catalog.parquet"))
     rows = {r["name"]: r["nullable"] for r in files.inspect_schema(spark, d, ("metric_catalog",)).collect()}
     assert rows == {"k": False, "v": True}
+
+
+def test_published_folder_is_a_data_folder(spark, sf01):
+    from meridian.plans import kpis
+    out = _scratch()
+    manifest = {r["mart"]: r["rows"] for r in build.publish(spark, sf01, out).collect()}
+    assert manifest["growth_sessions"] == build.build_session_mart(spark, sf01).count()
+    checks = {(r["mart"], r["check"]): r["passed"] for r in build.validate_build(spark, out).collect()}
+    assert checks[("growth_sessions", "required_columns")] and checks[("growth_products", "required_columns")]
+    for t in ("event_facts", "item_facts", "metric_catalog"):
+        os.symlink(os.path.join(sf01, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
+    k = kpis.kpi_window(spark, out, period="all").first()
+    events = read_table(spark, sf01, "event_facts")
+    assert k["events"] == events.count()
+    assert k["users"] == events.where(F.col("user_id").isNotNull()).select("user_id").distinct().count()
+    assert spark.read.json(os.path.join(out, "dashboard")).count() > 0
