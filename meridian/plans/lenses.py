@@ -288,3 +288,144 @@ def lens_trend_stats_by_channel(spark: SparkSession, data_dir: str, period="30")
     series = pages.segment_daily_users(job.t.sessions, job.window(period), "channel")
     stats = lenses.trend_stats(series.withColumnRenamed("segment", "page"))
     return stats.withColumnRenamed("page", "channel")
+
+
+# Dense 30-day series of every page (one row per page and window day), shared by the SQL below.
+PAGE_SERIES_30_DAY_SQL = WINDOWS_30_SQL + """,
+cal AS (SELECT unnest(generate_series(cs, ce, INTERVAL 1 DAY))::DATE AS event_date FROM w),
+r AS (SELECT s.* FROM published_sessions s, w WHERE event_date BETWEEN cs AND ce),
+ex AS (SELECT event_date, count(DISTINCT user_id) AS v FROM r GROUP BY 1),
+fu AS (SELECT event_date, count(DISTINCT CASE WHEN purchased THEN user_id END) AS v FROM r GROUP BY 1),
+tr AS (SELECT event_date, sum(events) AS v FROM r GROUP BY 1),
+pr AS (SELECT event_date, sum(revenue) AS v FROM published_products, w WHERE event_date BETWEEN cs AND ce GROUP BY 1),
+ud AS (SELECT DISTINCT user_id, event_date FROM r WHERE user_id IS NOT NULL),
+q AS (SELECT user_id FROM ud GROUP BY user_id HAVING count(*) > 1),
+rt AS (SELECT event_date, count(*) AS v FROM ud WHERE user_id IN (SELECT user_id FROM q) GROUP BY 1),
+series AS (
+  SELECT 'executive' AS page, cal.event_date, coalesce(ex.v, 0)::DOUBLE AS value FROM cal LEFT JOIN ex USING (event_date)
+  UNION ALL SELECT 'funnel', cal.event_date, coalesce(fu.v, 0)::DOUBLE FROM cal LEFT JOIN fu USING (event_date)
+  UNION ALL SELECT 'acquisition', cal.event_date, coalesce(fu.v, 0)::DOUBLE FROM cal LEFT JOIN fu USING (event_date)
+  UNION ALL SELECT 'products', cal.event_date, coalesce(pr.v, 0)::DOUBLE FROM cal LEFT JOIN pr USING (event_date)
+  UNION ALL SELECT 'trust', cal.event_date, coalesce(tr.v, 0)::DOUBLE FROM cal LEFT JOIN tr USING (event_date)
+  UNION ALL SELECT 'retention', cal.event_date, coalesce(rt.v, 0)::DOUBLE FROM cal LEFT JOIN rt USING (event_date))"""
+
+PEAK_DAYS_30_DAY_SQL = PAGE_SERIES_30_DAY_SQL + """,
+k AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY value DESC, event_date) AS rn FROM series)
+SELECT page, event_date AS peak_date, value AS peak_value FROM k WHERE rn = 1
+"""
+
+TREND_STATS_30_DAY_SQL = PAGE_SERIES_30_DAY_SQL + """,
+a AS (SELECT page, count(*) AS points, avg(value) AS mean, stddev_pop(value) AS sd,
+      arg_min(value, event_date) AS first, arg_max(value, event_date) AS last FROM series GROUP BY page)
+SELECT page, points, mean, sd, CASE WHEN mean = 0 THEN 0.0 ELSE sd / mean END AS cv, first, last,
+  CASE WHEN points <= 1 OR first = 0 THEN NULL ELSE (last - first) / first END AS change FROM a
+"""
+
+STAGE_GAP_SQL = """
+WITH s AS (SELECT * FROM (VALUES (1, 'session_start'), (2, 'view_item'), (3, 'add_to_cart'), (4, 'begin_checkout'),
+           (5, 'purchase')) AS t(r, stage)),
+u AS (SELECT s.r, s.stage, count(DISTINCT e.user_id) AS users FROM event_facts e JOIN s ON e.event_name = s.stage GROUP BY 1, 2),
+p AS (SELECT r, stage AS from_stage, users AS from_users, lead(stage) OVER (ORDER BY r) AS to_stage,
+      lead(users) OVER (ORDER BY r) AS to_users FROM u),
+g AS (SELECT *, abs(from_users - to_users) AS gap,
+      row_number() OVER (ORDER BY abs(from_users - to_users) DESC, r) AS rn FROM p WHERE to_stage IS NOT NULL),
+i AS (SELECT count(*)::INTEGER AS stages, max(CASE WHEN stage = 'session_start' THEN users END) AS ssu,
+      max(CASE WHEN stage = 'purchase' THEN users END) AS pu FROM u)
+SELECT g.from_stage, g.to_stage, g.from_users, g.to_users, g.gap,
+  CASE WHEN g.from_users = 0 THEN NULL ELSE g.gap / g.from_users END AS gap_rate, i.stages,
+  i.ssu AS session_start_users, i.pu AS purchase_users
+FROM i LEFT JOIN g ON g.rn = 1
+"""
+
+# The three 30-day breakdowns behind the driver and concentration lenses.
+SOURCES_30_DAY_SQL = WINDOWS_30_SQL + """,
+bd AS (
+  SELECT 'channel_users' AS source, coalesce(c.name, p.name) AS name, coalesce(c.v, 0) AS value, coalesce(p.v, 0) AS previous
+  FROM (SELECT channel AS name, count(DISTINCT user_id) AS v FROM published_sessions, w WHERE event_date BETWEEN cs AND ce GROUP BY 1) c
+  FULL OUTER JOIN (SELECT channel AS name, count(DISTINCT user_id) AS v FROM published_sessions, w
+                   WHERE event_date BETWEEN ps AND pe GROUP BY 1) p ON c.name = p.name
+  UNION ALL
+  SELECT 'channel_purchasers', coalesce(c.name, p.name), coalesce(c.v, 0), coalesce(p.v, 0)
+  FROM (SELECT channel AS name, count(DISTINCT CASE WHEN purchased THEN user_id END) AS v FROM published_sessions, w
+        WHERE event_date BETWEEN cs AND ce GROUP BY 1) c
+  FULL OUTER JOIN (SELECT channel AS name, count(DISTINCT CASE WHEN purchased THEN user_id END) AS v FROM published_sessions, w
+                   WHERE event_date BETWEEN ps AND pe GROUP BY 1) p ON c.name = p.name
+  UNION ALL
+  SELECT 'product_types', coalesce(c.name, p.name), coalesce(c.v, 0), coalesce(p.v, 0)
+  FROM (SELECT product_type AS name, sum(revenue) AS v FROM published_products, w WHERE event_date BETWEEN cs AND ce GROUP BY 1) c
+  FULL OUTER JOIN (SELECT product_type AS name, sum(revenue) AS v FROM published_products, w
+                   WHERE event_date BETWEEN ps AND pe GROUP BY 1) p ON c.name = p.name)"""
+
+CHANGE_DRIVERS_30_DAY_SQL = SOURCES_30_DAY_SQL + """,
+f AS (SELECT source, coalesce(name, 'Unknown') AS name, value, previous FROM bd, w
+      WHERE avail AND trim(coalesce(name, 'Unknown')) <> ''),
+r AS (SELECT *, value - previous AS change,
+      row_number() OVER (PARTITION BY source ORDER BY abs(value - previous) DESC, name) AS rank FROM f),
+k AS (SELECT * FROM r WHERE rank <= 4)
+SELECT source, rank::INTEGER AS rank, name, value, previous, change,
+  100.0 * abs(change) / greatest(1, max(abs(change)) OVER (PARTITION BY source)) AS magnitude FROM k
+"""
+
+CONCENTRATION_30_DAY_SQL = SOURCES_30_DAY_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY value DESC, name ASC NULLS LAST) AS rn FROM bd),
+a AS (SELECT source, max(CASE WHEN rn = 1 THEN name END) AS leader, max(CASE WHEN rn = 1 THEN value END) AS lv,
+      sum(CASE WHEN rn <= 3 THEN value END) AS top3, sum(value) AS total, count(*) AS groups FROM r GROUP BY source),
+d AS (SELECT 'product_types' AS source, coalesce(sum(revenue), 0) AS den FROM published_products, w WHERE event_date BETWEEN cs AND ce),
+g AS (SELECT * FROM (VALUES ('channel_users'), ('channel_purchasers'), ('product_types')) AS t(source)),
+j AS (SELECT g.source, a.leader, a.lv, a.top3, a.total, a.groups, coalesce(d.den, a.total)::DOUBLE AS den
+      FROM g LEFT JOIN a USING (source) LEFT JOIN d USING (source))
+SELECT source, leader, lv AS leader_value,
+  CASE WHEN den IS NULL OR den <= 0 OR groups IS NULL THEN NULL ELSE coalesce(lv, 0) / den END AS leader_share,
+  CASE WHEN den IS NULL OR den <= 0 OR groups IS NULL THEN NULL ELSE coalesce(top3, 0) / den END AS top3_share,
+  CASE WHEN den IS NULL OR den <= 0 OR groups IS NULL THEN NULL ELSE coalesce(total, 0) / den END AS displayed_share,
+  coalesce(groups, 0) AS groups FROM j
+"""
+
+LINEAR_GRID_30_DAY_SQL = WINDOWS_30_SQL + """,
+k AS (SELECT (SELECT count(DISTINCT CASE WHEN purchased THEN user_id END) FROM published_sessions, w
+              WHERE event_date BETWEEN cs AND ce) AS purchasers,
+             (SELECT coalesce(sum(revenue), 0) FROM published_products, w WHERE event_date BETWEEN cs AND ce) AS prev),
+c AS (SELECT product_type AS name, sum(revenue) AS v FROM published_products, w WHERE event_date BETWEEN cs AND ce GROUP BY 1),
+p AS (SELECT product_type AS name, sum(revenue) AS v FROM published_products, w WHERE event_date BETWEEN ps AND pe GROUP BY 1),
+bd AS (SELECT coalesce(c.name, p.name) AS name, coalesce(c.v, 0) AS value FROM c FULL OUTER JOIN p ON c.name = p.name),
+lead_ AS (SELECT name, value FROM bd ORDER BY value DESC, name ASC NULLS LAST LIMIT 1),
+kinds AS (SELECT 'purchasers' AS kind, NULL::VARCHAR AS leader, purchasers::DOUBLE AS base, purchasers::DOUBLE AS total FROM k
+  UNION ALL SELECT 'revenue', NULL, prev::DOUBLE, prev::DOUBLE FROM k
+  UNION ALL SELECT 'leader_revenue', (SELECT name FROM lead_), (SELECT value FROM lead_)::DOUBLE, prev::DOUBLE FROM k),
+u AS (SELECT unnest(range(1, 31))::INTEGER AS uplift)
+SELECT kind, uplift, leader, base, base * uplift / 100.0 AS increment, total, total + base * uplift / 100.0 AS new_total
+FROM kinds, u
+"""
+
+CONVERSION_BY_CHANNEL_30_DAY_SQL = WINDOWS_30_SQL + """,
+r AS (SELECT s.* FROM published_sessions s, w WHERE event_date BETWEEN cs AND ce),
+a AS (SELECT channel AS driver, count(DISTINCT user_id) AS users,
+      count(DISTINCT CASE WHEN purchased THEN user_id END) AS purchasers FROM r GROUP BY channel),
+pr AS (SELECT channel AS driver, sum(revenue) AS item_revenue FROM published_products, w
+       WHERE event_date BETWEEN cs AND ce GROUP BY channel),
+bs AS (SELECT a.driver, a.users, least(greatest(0, a.purchasers), greatest(0, a.users))::DOUBLE AS base,
+      coalesce(pr.item_revenue, 0) AS rev FROM a LEFT JOIN pr ON a.driver = pr.driver),
+s AS (SELECT *, least(greatest(0, users)::DOUBLE, base * (1 + 10 / 100.0)) AS simulated FROM bs)
+SELECT driver, users, base, simulated, CASE WHEN users = 0 THEN 0.0 ELSE simulated / users END AS rate,
+  simulated - base AS incremental, CASE WHEN base = 0 THEN 0.0 ELSE (simulated - base) / base END AS relative,
+  rev * CASE WHEN base = 0 THEN 0.0 ELSE (simulated - base) / base END AS extra_revenue FROM s
+"""
+
+TRUST_READINESS_7_DAY_SQL = """
+WITH b AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM published_sessions),
+r AS (SELECT s.* FROM published_sessions s, b WHERE event_date BETWEEN greatest(lo, hi - 6) AND hi),
+k AS (SELECT coalesce(sum(events), 0) AS events, count(DISTINCT event_date) AS days, count(DISTINCT user_id) AS users,
+      (SELECT count(*) FROM (SELECT DISTINCT user_id, session_id FROM r WHERE user_id IS NOT NULL AND session_id IS NOT NULL)) AS sessions,
+      (SELECT count(*) FROM (SELECT DISTINCT country FROM r)) AS groups_inspected FROM r)
+SELECT events, days, users, sessions, 'session-day-channel-device-country' AS grain, groups_inspected,
+  CASE WHEN events > 0 AND days > 0 THEN 'qualified' ELSE 'blocked' END AS status FROM k
+"""
+
+SEGMENT_GAP_30_DAY_SQL = """
+WITH ranked AS (""" + RANKED_SEGMENTS_30_DAY_SQL + """),
+a AS (SELECT kind, arg_min(driver, rank) AS best, arg_min(rate, rank) AS best_rate, arg_max(driver, rank) AS worst,
+      arg_max(rate, rank) AS worst_rate, count(*) AS eligible FROM ranked GROUP BY kind),
+g AS (SELECT * FROM (VALUES ('conversion'), ('return')) AS t(kind))
+SELECT g.kind, best, best_rate, worst, worst_rate, best_rate - worst_rate AS gap_pp, coalesce(eligible, 0) AS eligible
+FROM g LEFT JOIN a USING (kind)
+"""
