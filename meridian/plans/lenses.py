@@ -429,3 +429,50 @@ g AS (SELECT * FROM (VALUES ('conversion'), ('return')) AS t(kind))
 SELECT g.kind, best, best_rate, worst, worst_rate, best_rate - worst_rate AS gap_pp, coalesce(eligible, 0) AS eligible
 FROM g LEFT JOIN a USING (kind)
 """
+
+
+def _page_breakdown_sql(page: str, name: str, value: str, table: str) -> str:
+    """Current-versus-previous 30-day breakdown of one page as a SELECT (page, name, value, previous)."""
+    def side(lo: str, hi: str) -> str:
+        return (f"SELECT {name} AS name, {value} AS v FROM {table}, w "
+                f"WHERE event_date BETWEEN {lo} AND {hi} GROUP BY 1")
+    return (f"SELECT '{page}' AS page, coalesce(c.name, p.name) AS name, coalesce(c.v, 0) AS value, "
+            f"coalesce(p.v, 0) AS previous FROM ({side('cs', 'ce')}) c FULL OUTER JOIN ({side('ps', 'pe')}) p "
+            f"ON c.name = p.name")
+
+
+FINDING_FACTS_30_DAY_SQL = WINDOWS_30_SQL + """,
+md AS (SELECT device, user_id, CASE WHEN event_date BETWEEN cs AND ce THEN 'c' ELSE 'p' END AS win
+       FROM published_sessions, w WHERE user_id IS NOT NULL AND (event_date BETWEEN cs AND ce OR event_date BETWEEN ps AND pe)
+       GROUP BY device, user_id, win, event_date),
+mu AS (SELECT device AS name, win, count(*) AS v FROM (SELECT device, user_id, win FROM md GROUP BY ALL HAVING count(*) > 1)
+       GROUP BY device, win),
+bd AS (""" + "\nUNION ALL ".join([
+    _page_breakdown_sql("executive", "channel", "count(DISTINCT user_id)", "published_sessions"),
+    _page_breakdown_sql("funnel", "device", "count(DISTINCT user_id)", "published_sessions"),
+    _page_breakdown_sql("acquisition", "channel", "count(DISTINCT CASE WHEN purchased THEN user_id END)",
+                        "published_sessions"),
+    _page_breakdown_sql("products", "product_type", "sum(revenue)", "published_products"),
+    _page_breakdown_sql("trust", "country", "sum(events)", "published_sessions"),
+]) + """
+  UNION ALL SELECT 'retention', coalesce(c.name, p.name), coalesce(c.v, 0), coalesce(p.v, 0)
+  FROM (SELECT name, v FROM mu WHERE win = 'c') c FULL OUTER JOIN (SELECT name, v FROM mu WHERE win = 'p') p
+  ON c.name = p.name),
+pages AS (SELECT * FROM (VALUES ('executive'), ('funnel'), ('acquisition'), ('products'), ('retention'), ('trust')) AS t(page)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY value DESC, name ASC NULLS LAST) AS rn FROM bd),
+ctx AS (SELECT page, max(CASE WHEN rn = 1 THEN coalesce(name, 'Unknown') END) AS top_name,
+        max(CASE WHEN rn = 1 THEN value END) AS top_value, sum(value) AS total FROM ranked GROUP BY page),
+r AS (SELECT s.* FROM published_sessions s, w WHERE event_date BETWEEN cs AND ce),
+ret AS (SELECT count(*) AS n FROM (SELECT user_id FROM r WHERE user_id IS NOT NULL GROUP BY user_id
+        HAVING count(DISTINCT event_date) > 1)),
+k AS (SELECT count(DISTINCT user_id) AS users, count(DISTINCT CASE WHEN purchased THEN user_id END) AS purchasers,
+      coalesce(sum(events), 0) AS events, count(DISTINCT event_date) AS days FROM r),
+gap AS (""" + STAGE_GAP_SQL.strip() + """)
+SELECT pages.page, coalesce(ctx.top_name, 'N/A') AS top_driver,
+  CASE WHEN coalesce(ctx.total, 0) = 0 THEN 0.0 ELSE ctx.top_value / ctx.total END AS top_share,
+  CASE WHEN k.users = 0 THEN 0.0 ELSE k.purchasers / k.users END AS conversion,
+  CASE WHEN k.users = 0 THEN 0.0 ELSE ret.n / k.users END AS return_rate, k.events, k.days,
+  CASE WHEN pages.page = 'funnel' THEN gap.from_stage END AS leak_from,
+  CASE WHEN pages.page = 'funnel' THEN gap.to_stage END AS leak_to
+FROM pages LEFT JOIN ctx USING (page), k, ret, gap
+"""
