@@ -84,3 +84,60 @@ def test_breakdown_matches_brute_force(spark, rows):
         return (x[0] is None, x[0] or "", x[1], x[2])
 
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=tables)
+def test_retention_trend_and_detail_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    lo, hi = min(r[0] for r in rows), max(r[0] for r in rows)
+    w = window_for(Bounds(lo, hi), "7")
+    cur = in_window(rows, *w.dates("current"))
+    days = {}
+    for r in cur:
+        if r[1] is not None:
+            days.setdefault(r[1], set()).add(r[0])
+    qualified = {u for u, d in days.items() if len(d) > 1}
+    start, end = w.dates("current")
+    expected = []
+    for i in range((end - start).days + 1):
+        d = start + dt.timedelta(days=i)
+        expected.append((d, sum(1 for u in qualified if d in days[u])))
+    got = [(r["event_date"], r["value"]) for r in pages.trend_retention(df, w).orderBy("event_date").collect()]
+    assert got == expected
+    per = {}
+    for r in cur:
+        if r[1] is not None:
+            per.setdefault(r[4], {}).setdefault(r[1], set()).add(r[0])
+    want = {dev: (len(us), sum(1 for ds in us.values() if len(ds) > 1)) for dev, us in per.items()}
+    got = {r["driver"]: (r["active_users"], r["returning_users"]) for r in pages.detail_retention(df, w).collect()}
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=tables)
+def test_audience_detail_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    products = spark.createDataFrame(
+        [(r[0], "t", "i", r[3], r[4], r[5], r[9], 1, 1) for r in rows],
+        "event_date date, product_type string, item_name string, channel string, device string, country string, "
+        "revenue bigint, units bigint, orders bigint")
+    lo, hi = min(r[0] for r in rows), max(r[0] for r in rows)
+    w = window_for(Bounds(lo, hi), "7")
+    cur = in_window(rows, *w.dates("current"))
+    want = {}
+    for ch in {r[3] for r in cur}:
+        seg = [r for r in cur if r[3] == ch]
+        users = {r[1] for r in seg if r[1] is not None}
+        buyers = {r[1] for r in seg if r[1] is not None and r[7] is True}
+        revenue = 0 if ch is None else sum(r[9] for r in seg)
+        want[ch] = (len(users), len({(r[1], r[2]) for r in seg if r[1] is not None and r[2] is not None}),
+                    len(buyers), sum(r[8] for r in seg), None if not users else 100.0 * len(buyers) / len(users),
+                    revenue)
+    got = {r["driver"]: (r["active_users"], r["sessions"], r["purchasers"], r["purchase_records"],
+                         r["conversion_pct"], r["item_revenue"])
+           for r in pages.detail_audience(df, products, w, "executive").collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:4] == v[:4] and got[k][5] == v[5]
+        assert (got[k][4] is None) if v[4] is None else abs(got[k][4] - v[4]) < 1e-9
