@@ -113,3 +113,48 @@ def kpi_cards_by_segment(spark: SparkSession, data_dir: str, dimension="channel"
     job = Job(spark, data_dir)
     return metrics.kpi_cards_by_segment(job.t.sessions, job.t.products, job.t("metric_catalog"), job.window(period),
                                         dimension, scope_of(channel, device, country))
+
+
+SEVEN_DAY_CHANNEL_KPI_CARDS_SQL = """
+WITH b AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM published_sessions),
+w AS (SELECT 'current' AS win, greatest(lo, hi - 6) AS s, hi AS e, lo <= hi - 13 AS avail FROM b
+      UNION ALL SELECT 'previous', hi - 13, hi - 7, lo <= hi - 13 FROM b),
+r AS (SELECT w.win, s.* FROM published_sessions s JOIN w ON s.event_date BETWEEN w.s AND w.e),
+pu AS (SELECT win, channel, user_id, max(CASE WHEN purchased THEN 1 ELSE 0 END) AS p, count(DISTINCT event_date) AS d
+       FROM r WHERE user_id IS NOT NULL GROUP BY win, channel, user_id),
+u AS (SELECT win, channel, count(*) AS users, sum(p) AS purchasers, count(*) FILTER (WHERE d > 1) AS returning
+      FROM pu GROUP BY win, channel),
+se AS (SELECT win, channel, count(*) AS sessions FROM (SELECT DISTINCT win, channel, user_id, session_id FROM r
+       WHERE user_id IS NOT NULL AND session_id IS NOT NULL) GROUP BY win, channel),
+a AS (SELECT win, channel, sum(purchases) AS orders, sum(revenue) AS srev, sum(events) AS events,
+      count(DISTINCT event_date) AS days FROM r GROUP BY win, channel),
+pr AS (SELECT w.win, p.channel, sum(p.revenue) AS prev FROM published_products p JOIN w ON p.event_date BETWEEN w.s AND w.e
+       GROUP BY w.win, p.channel),
+keys AS (SELECT win, channel FROM a UNION SELECT win, channel FROM pr),
+k AS (SELECT keys.win, keys.channel, coalesce(u.users, 0) AS users, coalesce(se.sessions, 0) AS sessions,
+      coalesce(u.purchasers, 0) AS purchasers, coalesce(a.orders, 0) AS orders,
+      CASE WHEN coalesce(u.users, 0) = 0 THEN 0.0 ELSE u.purchasers / u.users END AS conversion,
+      CASE WHEN coalesce(u.users, 0) = 0 THEN 0.0 ELSE u.returning / u.users END AS "return",
+      coalesce(pr.prev, 0) AS revenue, coalesce(a.srev, 0) AS session_revenue, coalesce(a.events, 0) AS "rows",
+      coalesce(a.days, 0) AS days
+      FROM keys
+      LEFT JOIN u ON u.win = keys.win AND u.channel IS NOT DISTINCT FROM keys.channel
+      LEFT JOIN se ON se.win = keys.win AND se.channel IS NOT DISTINCT FROM keys.channel
+      LEFT JOIN a ON a.win = keys.win AND a.channel IS NOT DISTINCT FROM keys.channel
+      LEFT JOIN pr ON pr.win = keys.win AND pr.channel IS NOT DISTINCT FROM keys.channel),
+l AS (UNPIVOT (SELECT win, channel, users::DOUBLE AS users, sessions::DOUBLE AS sessions,
+      purchasers::DOUBLE AS purchasers, orders::DOUBLE AS orders, conversion::DOUBLE AS conversion,
+      "return"::DOUBLE AS "return", revenue::DOUBLE AS revenue, session_revenue::DOUBLE AS session_revenue,
+      "rows"::DOUBLE AS "rows", days::DOUBLE AS days FROM k)
+      ON users, sessions, purchasers, orders, conversion, "return", revenue, session_revenue, "rows", days
+      INTO NAME metric_id VALUE v),
+c AS (SELECT channel, metric_id, coalesce(max(CASE WHEN win = 'current' THEN v END), 0.0) AS value,
+      coalesce(max(CASE WHEN win = 'previous' THEN v END), 0.0) AS previous FROM l GROUP BY channel, metric_id),
+x AS (SELECT c.*, (SELECT avail FROM w LIMIT 1) AS comparison_available,
+      CASE WHEN (SELECT avail FROM w LIMIT 1) AND previous <> 0 THEN (value - previous) / abs(previous) END AS delta FROM c)
+SELECT 'channel' AS dimension, x.channel AS segment, x.metric_id, value, previous, delta, comparison_available,
+  CASE WHEN delta IS NULL THEN NULL WHEN delta = 0 THEN 'neutral'
+       WHEN (delta > 0 AND m.improvement = 'up') OR (delta < 0 AND m.improvement = 'down') THEN 'favourable'
+       ELSE 'unfavourable' END AS direction
+FROM x LEFT JOIN metric_catalog m ON m.metric_id = x.metric_id
+"""
