@@ -4,7 +4,8 @@
     spark-submit --master yarn meridian/__main__.py build_session_mart /data/shop --param out_dir=/shared/marts
 
 Without ``--out`` the first rows are shown; with it the result is written by
-Spark (Parquet by default, or JSON/CSV with ``--format``).  ``--list`` prints
+Spark (Parquet by default, or JSON/CSV with ``--format``); an existing ``--out``
+folder is an error unless ``--replace`` is given.  ``--list`` prints
 the available jobs.
 """
 
@@ -48,6 +49,7 @@ def main(argv=None) -> int:
     parser.add_argument("--param", action="append", default=[], help="job parameter as key=value")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
+    parser.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -69,7 +71,7 @@ def main(argv=None) -> int:
                           app_name=f"meridian-{args.job}")
     result = available[args.job](spark, args.data_dir, **params)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         getattr(writer, args.format)(args.out)

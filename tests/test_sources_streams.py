@@ -200,7 +200,7 @@ def test_manifest_check_flags_missing_and_changed_marts(spark, sf01):
     doc = json.load(open(path))
     doc["marts"].pop("growth_products")
     doc["marts"]["growth_sessions"]["rows"] += 1
-    sinks.write_json_document(spark, doc, path)
+    sinks.write_json_document(spark, doc, path, overwrite=True)
     bad = {r["mart"]: r for r in gates.audit_manifest(spark, sf01, path).collect()}
     assert not bad["growth_sessions"]["rows_match"] and bad["growth_sessions"]["bytes_match"]
     assert bad["growth_products"]["declared_rows"] is None and not bad["growth_products"]["bytes_match"]
@@ -268,3 +268,16 @@ def test_published_folder_is_a_data_folder(spark, sf01):
     assert k["events"] == events.count()
     assert k["users"] == events.where(F.col("user_id").isNotNull()).select("user_id").distinct().count()
     assert spark.read.json(os.path.join(out, "dashboard")).count() > 0
+
+
+def test_writers_keep_existing_outputs_unless_asked(spark, sf01):
+    out = os.path.join(_scratch(), "flat")
+    export.flatten_export(spark, sf01, out_dir=out)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        export.flatten_export(spark, sf01, out_dir=out)
+    assert export.flatten_export(spark, sf01, out_dir=out, mode="overwrite").count() > 0
+    doc = os.path.join(_scratch(), "manifest.json")
+    build.mart_manifest(spark, sf01, doc)
+    with pytest.raises(Exception):
+        build.mart_manifest(spark, sf01, doc)
+    build.mart_manifest(spark, sf01, doc, replace=True)
