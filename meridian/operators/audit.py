@@ -249,3 +249,23 @@ def mart_reconciliation(built_sessions: DataFrame, published_sessions: DataFrame
             for side in ("built", "published") for m in ("rows", "volume", "revenue")]))
     out = frames[0].unionByName(frames[1])
     return out.withColumn("revenue_difference", F.col("published_revenue") - F.col("built_revenue"))
+
+
+def session_revenue_once(sessions: DataFrame, products: DataFrame, hi: dt.date | None,
+                         names=("all", "last30", "previous30")) -> DataFrame:
+    """Per audit window: session revenue summed over rows and counted once per (user, session) key.
+
+    Split sessions carry their revenue on every split row; taking the largest
+    row value per key (nulls equal) counts it once.  The product mart's revenue
+    of the same window shows the difference left after that correction.
+    """
+    per_key = _tag(sessions, hi, names).groupBy("window_name", "user_id", "session_id").agg(
+        F.sum("revenue").alias("total"), F.max("revenue").alias("once"))
+    sess = per_key.groupBy("window_name").agg(F.sum("total").alias("session_revenue"),
+                                              F.sum("once").alias("revenue_once_per_key"))
+    prod = _tag(products, hi, names).groupBy("window_name").agg(F.sum("revenue").alias("product_revenue"))
+    out = _names(sessions, names).join(sess, "window_name", "left").join(prod, "window_name", "left")
+    return out.select("window_name", "session_revenue", "revenue_once_per_key",
+                      (F.col("session_revenue") - F.col("revenue_once_per_key")).alias("repeated_revenue_excess"),
+                      "product_revenue",
+                      (F.col("revenue_once_per_key") - F.col("product_revenue")).alias("difference_once"))

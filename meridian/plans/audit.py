@@ -270,3 +270,21 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return audit.mart_reconciliation(marts.build_session_mart(t.events, t.items), t.sessions,
                                      marts.build_product_mart(t.items), t.products)
+
+
+SESSION_REVENUE_ONCE_SQL = AUDIT_WINDOWS_SQL + """,
+k AS (SELECT w.window_name, user_id, session_id, sum(revenue) AS total, max(revenue) AS once
+      FROM published_sessions p JOIN w ON p.event_date BETWEEN w.s AND w.e GROUP BY 1, 2, 3),
+s AS (SELECT window_name, sum(total) AS session_revenue, sum(once) AS revenue_once_per_key FROM k GROUP BY 1),
+p AS (SELECT w.window_name, sum(revenue) AS product_revenue FROM published_products p JOIN w
+      ON p.event_date BETWEEN w.s AND w.e GROUP BY 1)
+SELECT w.window_name, session_revenue, revenue_once_per_key, session_revenue - revenue_once_per_key AS repeated_revenue_excess,
+  product_revenue, revenue_once_per_key - product_revenue AS difference_once
+FROM w LEFT JOIN s USING (window_name) LEFT JOIN p USING (window_name)
+"""
+
+
+def session_revenue_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session revenue per audit window summed and counted once per session key, against product revenue."""
+    job = Job(spark, data_dir)
+    return audit.session_revenue_once(job.t.sessions, job.t.products, _anchor(job))
