@@ -281,3 +281,16 @@ def test_writers_keep_existing_outputs_unless_asked(spark, sf01):
     with pytest.raises(Exception):
         build.mart_manifest(spark, sf01, doc)
     build.mart_manifest(spark, sf01, doc, replace=True)
+
+
+def test_marts_build_from_export_facts(spark, sf01):
+    from meridian.operators import gates as gate_ops
+    raw = ex.read_export(spark, os.path.join(sf01, "web_export.parquet"))
+    rules = read_table(spark, sf01, "channel_rules")
+    events, items = ex.export_event_facts(raw, rules), ex.export_item_facts(raw, rules)
+    assert events.count() == raw.count()
+    fan = gate_ops.join_fanout(events, items).first()
+    assert fan["passed"] and fan["mart_rows"] == fan["event_groups"]
+    joined = ex.with_channel(ex.flatten_export(raw), rules, max_compiled=0)
+    compiled = ex.with_channel(ex.flatten_export(raw), rules)
+    assert _bag(joined) == _bag(compiled)
