@@ -20,8 +20,9 @@ def _declared_nullability(path: str) -> dict:
     """
     if "://" in path:
         return {}
-    first = path if os.path.isfile(path) else next(iter(sorted(glob.glob(os.path.join(path, "**", "*.parquet"),
-                                                                      recursive=True))), None)
+    # the first data file found is enough (the walk stops there; no full listing of a large table)
+    first = path if os.path.isfile(path) else next(glob.iglob(os.path.join(path, "**", "*.parquet"), recursive=True),
+                                                   None)
     if first is None:
         return {}
     try:
