@@ -55,12 +55,28 @@ def run_until_caught_up(writer, timeout_s: float | None = None):
     return query
 
 
-def touched_months(written: DataFrame) -> list:
-    """Distinct months of a batch's written state (partition values: a handful, read from folder names)."""
-    return sorted(r[0] for r in written.select(MONTH).distinct().collect() if r[0] is not None)
+# Partition columns an incremental mart can be kept by: days (late rows touch few) or months (small marts).
+DAY = "event_date"
+GRANULARITIES = {"day": DAY, "month": MONTH}
 
 
-def overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace only the month partitions present in ``df`` (dynamic partition overwrite)."""
+def partition_column(granularity: str) -> str:
+    if granularity not in GRANULARITIES:
+        raise ValueError(f"granularity must be one of {sorted(GRANULARITIES)}")
+    return GRANULARITIES[granularity]
+
+
+def with_partition(df: DataFrame, part: str) -> DataFrame:
+    """Add the month column when months are the partition unit (days are ``event_date`` itself)."""
+    return df.withColumn(MONTH, month_of()) if part == MONTH else df
+
+
+def touched(written: DataFrame, part: str) -> list:
+    """Distinct partition values of a batch's written state (a handful, read from folder names)."""
+    return sorted(r[0] for r in written.select(part).distinct().collect() if r[0] is not None)
+
+
+def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy(MONTH).parquet(path))
+     .partitionBy(part).parquet(path))

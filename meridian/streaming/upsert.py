@@ -4,10 +4,12 @@ Both marts hold distinct counts, which cannot be merged from old aggregates.
 Each micro-batch therefore (1) writes its compact contribution -- per-day or
 per-group partial sums plus the distinct keys it saw -- to a state folder under
 its own batch id, and (2) recomputes only the months the batch touched from that
-state and replaces those month partitions of the mart (dynamic partition
+state and replaces those partitions of the mart (dynamic partition
 overwrite).  Both steps are idempotent, so a batch replayed after a failure
 overwrites its own contribution instead of counting twice; late rows simply
-touch an older month, which is recomputed whole.
+touch an older partition, which is recomputed whole.  Partitions are days by
+default -- late rows reach back only a few days, so a batch recomputes a few
+days of state -- or months for small marts (``granularity="month"``).
 """
 
 from __future__ import annotations
@@ -19,22 +21,23 @@ from pyspark.sql import functions as F
 
 from meridian.functions.columns import MONEY_SUM, flag, is_true, money, unknown
 from meridian.operators.marts import SESSION_GRAIN
-from meridian.streaming.common import MONTH, file_stream, month_of, overwrite_months, run_until_caught_up, \
-    touched_months
+from meridian.streaming.common import file_stream, overwrite_partitions, partition_column, run_until_caught_up, \
+    touched, with_partition
 
 DAILY_COLUMNS = ("event_date", "events", "active_users", "sessions", "purchases")
 SESSION_MART_COLUMNS = SESSION_GRAIN + ("events", "purchased", "purchases", "revenue")
 
 
-def _write_state(batch: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+def _write_state(batch: DataFrame, state_path: str, batch_id: int, part: str) -> DataFrame:
     """Write a batch's contribution under its own batch id (a replay overwrites it) and read it back."""
     path = os.path.join(state_path, f"batch_id={batch_id}")
-    batch.write.mode("overwrite").option("compression", "zstd").partitionBy(MONTH).parquet(path)
+    with_partition(batch, part).write.mode("overwrite").option("compression", "zstd").partitionBy(part).parquet(path)
     return batch.sparkSession.read.parquet(path)
 
 
-def _state(spark: SparkSession, state_path: str, months) -> DataFrame:
-    return spark.read.parquet(state_path).where(F.col(MONTH).isin(*months))
+def _state(spark: SparkSession, state_path: str, values, part: str) -> DataFrame:
+    """Contributions of every batch for the given partitions (pruned by partition folder)."""
+    return spark.read.parquet(state_path).where(F.col(part).isin(*values))
 
 
 def daily_contribution(rows: DataFrame) -> DataFrame:
@@ -48,8 +51,7 @@ def daily_contribution(rows: DataFrame) -> DataFrame:
                  F.when(is_true("is_purchase"), F.col("transaction_id")).alias("key")))
     exploded = rows.select(d.alias("event_date"), F.explode(keys).alias("k")).select("event_date", "k.kind", "k.key")
     exploded = exploded.where((F.col("kind") == "events") | F.col("key").isNotNull())
-    return (exploded.groupBy("event_date", "kind", "key").agg(F.count(F.lit(1)).alias("n"))
-            .withColumn(MONTH, month_of()))
+    return exploded.groupBy("event_date", "kind", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_from_state(state: DataFrame) -> DataFrame:
@@ -58,21 +60,22 @@ def daily_from_state(state: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("kind") == "events", F.col("n"))), F.lit(0)).cast("bigint").alias("events"),
         F.count_distinct(F.when(F.col("kind") == "user", F.col("key"))).alias("active_users"),
         F.count_distinct(F.when(F.col("kind") == "session", F.col("key"))).alias("sessions"),
-        F.count_distinct(F.when(F.col("kind") == "purchase", F.col("key"))).alias("purchases"),
-    ).withColumn(MONTH, month_of())
+        F.count_distinct(F.when(F.col("kind") == "purchase", F.col("key"))).alias("purchases"))
 
 
 def upsert_daily_mart(spark: SparkSession, source_path: str, table_path: str, state_path: str,
                       checkpoint_location: str, max_files_per_trigger: int | None = None,
-                      timeout_s: float | None = None) -> DataFrame:
+                      timeout_s: float | None = None, granularity: str = "day") -> DataFrame:
     """Consume event-fact files as a stream and keep the daily table current; return the table."""
     schema = spark.read.parquet(source_path).schema
+    part = partition_column(granularity)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        written = _write_state(daily_contribution(batch), state_path, batch_id)
-        months = touched_months(written)
-        if months:
-            overwrite_months(daily_from_state(_state(spark, state_path, months)), table_path)
+        written = _write_state(daily_contribution(batch), state_path, batch_id, part)
+        values = touched(written, part)
+        if values:
+            fresh = daily_from_state(_state(spark, state_path, values, part))
+            overwrite_partitions(with_partition(fresh, part), table_path, part)
 
     writer = (file_stream(spark, source_path, schema, max_files_per_trigger).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_location))
@@ -96,7 +99,7 @@ def session_contribution(events: DataFrame, items: DataFrame) -> DataFrame:
     it = it.groupBy(*SESSION_GRAIN).agg(F.sum("r").cast(MONEY_SUM).alias("revenue")).select(
         *SESSION_GRAIN, F.lit("item").alias("kind"), F.lit(None).cast("string").alias("tx"),
         F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("p"), "revenue")
-    return ev.unionByName(it).withColumn(MONTH, month_of())
+    return ev.unionByName(it)
 
 
 def session_mart_from_state(state: DataFrame) -> DataFrame:
@@ -107,14 +110,14 @@ def session_mart_from_state(state: DataFrame) -> DataFrame:
     it = state.where(F.col("kind") == "item").groupBy(*SESSION_GRAIN).agg(F.sum("revenue").alias("revenue"))
     mart = ev.join(it, list(SESSION_GRAIN), "left")
     return mart.select(*SESSION_GRAIN, "events", "purchased", "purchases",
-                       F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-                       month_of().alias(MONTH))
+                       F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
 
 
 def stream_session_mart(spark: SparkSession, events_path: str, items_path: str, table_path: str,
                         state_path: str, checkpoint_location: str, max_files_per_trigger: int | None = None,
-                        timeout_s: float | None = None) -> DataFrame:
+                        timeout_s: float | None = None, granularity: str = "day") -> DataFrame:
     """Maintain the session mart from event and item fact files read as streams; return the mart."""
+    part = partition_column(granularity)
     ev_schema = spark.read.parquet(events_path).schema
     it_schema = spark.read.parquet(items_path).schema
     ev = file_stream(spark, events_path, ev_schema, max_files_per_trigger)
@@ -126,10 +129,11 @@ def stream_session_mart(spark: SparkSession, events_path: str, items_path: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = batch.where(F.col("_fact") == "event")
         items = batch.where(F.col("_fact") == "item")
-        written = _write_state(session_contribution(events, items), state_path, batch_id)
-        months = touched_months(written)
-        if months:
-            overwrite_months(session_mart_from_state(_state(spark, state_path, months)), table_path)
+        written = _write_state(session_contribution(events, items), state_path, batch_id, part)
+        values = touched(written, part)
+        if values:
+            fresh = session_mart_from_state(_state(spark, state_path, values, part))
+            overwrite_partitions(with_partition(fresh, part), table_path, part)
 
     writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location)
     run_until_caught_up(writer, timeout_s)

@@ -106,14 +106,15 @@ def test_ingest_survives_restart_without_loss_or_duplicates(spark, sf01):
 def test_daily_upsert_survives_restart(spark, sf01):
     d = _scratch()
     parts = _split(spark, os.path.join(sf01, "event_facts.parquet"), os.path.join(d, "parts"), "user_id", 3)
-    landing = os.path.join(d, "landing")
-    _land(parts, landing, 1)
-    args = (os.path.join(d, "daily"), os.path.join(d, "state"), os.path.join(d, "ck"))
-    upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1)
-    _land(parts, landing, 3)
-    upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1)
-    final = upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1)
-    assert _bag(final) == _bag(build.build_daily_mart(spark, sf01))
+    for granularity in ("day", "month"):
+        landing = os.path.join(d, granularity, "landing")
+        args = tuple(os.path.join(d, granularity, x) for x in ("daily", "state", "ck"))
+        _land(parts, landing, 1)
+        upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1, granularity=granularity)
+        _land(parts, landing, 3)
+        upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1, granularity=granularity)
+        final = upsert.upsert_daily_mart(spark, landing, *args, max_files_per_trigger=1, granularity=granularity)
+        assert _bag(final) == _bag(build.build_daily_mart(spark, sf01))
 
 
 def test_session_mart_stream_survives_restart(spark, sf01):
