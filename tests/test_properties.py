@@ -141,3 +141,26 @@ def test_audience_detail_matches_brute_force(spark, rows):
     for k, v in want.items():
         assert got[k][:4] == v[:4] and got[k][5] == v[5]
         assert (got[k][4] is None) if v[4] is None else abs(got[k][4] - v[4]) < 1e-9
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=tables)
+def test_retention_breakdown_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    lo, hi = min(r[0] for r in rows), max(r[0] for r in rows)
+    w = window_for(Bounds(lo, hi), "7")
+    per = {}
+    for which in ("current", "previous"):
+        days = {}
+        for r in in_window(rows, *w.dates(which)):
+            if r[1] is not None:
+                days.setdefault((r[4], r[1]), set()).add(r[0])
+        counts = {}
+        for (device, _), ds in days.items():
+            if len(ds) > 1:
+                counts[device] = counts.get(device, 0) + 1
+        per[which] = counts
+    names = set(per["current"]) | set(per["previous"])
+    expected = sorted((n, per["current"].get(n, 0), per["previous"].get(n, 0)) for n in names)
+    got = sorted((r["name"], r["value"], r["previous"]) for r in pages.breakdown_retention(df, w).collect())
+    assert got == expected
