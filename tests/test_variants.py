@@ -143,3 +143,20 @@ def test_cards_by_segment_equal_scoped_cards(spark, sf01, marts, dimension, peri
         for r in scoped:
             got = by[(seg, r["metric_id"])]
             assert got[:2] == pytest.approx((r["value"], r["previous"])) and got[3] == r["direction"]
+
+
+def test_scope_matching_nothing_is_empty_everywhere(spark, sf01):
+    """A scope without rows gives zeros and empty lists, never a fallback to unfiltered data."""
+    from meridian.plans import lenses
+    none = {"channel": "__none__"}
+    ctx = pages.result_context(spark, sf01, **none).collect()
+    assert len(ctx) == 1 and ctx[0]["top_driver"] == "N/A" and ctx[0]["top_share"] == 0.0
+    assert ctx[0]["breakdown_total"] == 0 and ctx[0]["rows"] == 0
+    assert pages.breakdown_shares(spark, sf01, **none).count() == 0
+    assert pages.detail_audience(spark, sf01, **none).count() == 0
+    assert pages.detail_products_top20(spark, sf01, **none).count() == 0
+    assert tuple(lenses.lens_efficiency(spark, sf01, **none).first()) == (0.0, 0.0, 0.0, 0.0)
+    cards = kpis.kpi_cards(spark, sf01, **none).collect()
+    assert all(r["value"] == 0 and r["previous"] == 0 and r["delta"] is None for r in cards)
+    trend = pages.trend_daily(spark, sf01, "trust", **none).collect()
+    assert len(trend) == 30 and all(r["value"] == 0 for r in trend)
