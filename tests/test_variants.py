@@ -130,7 +130,7 @@ def test_detail_retention_with_path(spark, sf01, marts):
     assert got == exp
 
 
-@pytest.mark.parametrize("dimension, period", [("channel", "7"), ("device", "30")])
+@pytest.mark.parametrize("dimension, period", [("channel", "7"), ("device", "30"), ("country", "30")])
 def test_cards_by_segment_equal_scoped_cards(spark, sf01, marts, dimension, period):
     """One pass over all segments gives the same cards as one scoped job per segment."""
     s, _ = marts
