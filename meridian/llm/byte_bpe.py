@@ -6,15 +6,13 @@ import base64
 import hashlib
 import sys
 from array import array
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import ahocorasick
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.frames import carried, ship_package
@@ -24,8 +22,8 @@ from meridian.llm.stretches import pieces, stretches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces and token pairs that a worker remembers at a time, and the longest piece worth remembering.
-MEMORY_PIECES = 400_000
-MEMORY_PAIRS = 1_000_000
+MEMORY_PIECES = 300_000
+MEMORY_PAIRS = 300_000
 MEMORY_PIECE_CHARS = 64
 
 # Stands before the first token of a match.
@@ -51,7 +49,7 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()} | {START: b""}
         self.find = regex.compile(pattern).findall
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.led: dict[str, bytes] = {}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -69,24 +67,26 @@ class ByteBpe:
         return [self.ranks[part] for part in parts]
 
     def compatible(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        if pair not in self.pairs:
+        """Whether merging the bytes of two tokens gives these two; for START, whether merging gives the one token."""
+        pair = left << 32 | right
+        fits = self.pairs.get(pair)
+        if fits is None:
             if len(self.pairs) >= MEMORY_PAIRS:
                 self.pairs.clear()
-            self.pairs[pair] = self.merged(self.tokens[left] + self.tokens[right]) == [t for t in pair if t != START]
-        return self.pairs[pair]
+            both = [right] if left == START else [left, right]
+            fits = self.pairs[pair] = self.merged(self.tokens[left] + self.tokens[right]) == both
+        return fits
 
     def encode_match(self, data: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
         if data in self.ranks:
             return [self.ranks[data]]
         last: list[int | None] = [START] + [None] * len(data)  # the last token of each prefix
-        for at, found in groupby(self.automaton.iter(data.decode("latin-1")), key=itemgetter(0)):
-            for length, token in sorted((token for _, token in found), reverse=True):
+        for at, (length, token) in self.automaton.iter(data.decode("latin-1")):  # at each byte, longest tokens first
+            if last[at + 1] is None:
                 before = last[at + 1 - length]
                 if before is not None and self.compatible(before, token):
                     last[at + 1] = token
-                    break
         ids, end = [], len(data)
         while end:
             ids.append(last[end])
@@ -144,40 +144,43 @@ def _coder(version: str, data: bytes) -> ByteBpe:
     return _CODERS[version]
 
 
-def coder_columns(docs: DataFrame, ranks_path: str) -> tuple:
-    """Functions from a text column to packed token ids, and from packed ids to bytes."""
+def _shared_coder(docs: DataFrame, ranks_path: str) -> Callable[[], ByteBpe]:
+    """A function that gives tasks their worker's coder for a rank file read once, here."""
     ship_package(docs.sparkSession)
     data = Path(ranks_path).read_bytes()
     version, shared = hashlib.sha256(data).hexdigest(), docs.sparkSession.sparkContext.broadcast(data)
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(version, shared.value)
-        for texts in batches:
-            yield pd.Series([coder.encode(text) for text in texts], dtype=object)
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _coder(version, shared.value)
-        for ids in batches:
-            yield pd.Series([coder.decode(bytes(one)) for one in ids], dtype=object)
-
-    return encode, decode
+    return lambda: _coder(version, shared.value)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """Encode every whole text, each match of the split pattern separately, without special tokens.
 
-    Returns ``row`` (the input row) and ``tokens``, the ids packed as little-endian
-    unsigned 32-bit integers, the form in which training reads token files.  Null and
-    empty texts have no tokens.  An empty table gives an empty result.
+    Returns ``row`` (the input row), ``tokens``, the ids packed as little-endian unsigned
+    32-bit integers, the form in which training reads token files, and ``decoded``, the
+    bytes that these ids decode to, made in the same pass.  Null and empty texts have no
+    tokens and no bytes.  An empty table gives an empty result.
     """
-    encode, _ = coder_columns(docs, ranks_path)
-    text: Column = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    return carried(docs, tokens=encode(text))
+    coder_of_worker = _shared_coder(docs, ranks_path)
 
+    @F.pandas_udf("tokens binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = coder_of_worker()
+        for texts in batches:
+            tokens = [coder.encode(text) for text in texts]
+            yield pd.DataFrame({"tokens": tokens, "decoded": [coder.decode(ids) for ids in tokens]}, dtype=object)
+
+    coded = carried(docs, coded=code(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
+    return coded.select("row", "coded.tokens", "coded.decoded")
+
+
+def decode_tokens(docs: DataFrame, ranks_path: str, tokens_col: str = "tokens") -> DataFrame:
+    """The bytes that stored, packed token ids stand for: ``row`` and ``decoded`` (null and empty ids: no bytes)."""
+    coder_of_worker = _shared_coder(docs, ranks_path)
+
+    @F.pandas_udf("binary")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        coder = coder_of_worker()
+        for ids in batches:
+            yield pd.Series([coder.decode(bytes(one)) for one in ids], dtype=object)
 
-def decode_tokens(encoded: DataFrame, ranks_path: str, tokens_col: str = "tokens") -> DataFrame:
-    """Add ``decoded``, the bytes that packed token ids stand for (null and empty ids: no bytes)."""
-    _, decode = coder_columns(encoded, ranks_path)
-    return encoded.withColumn("decoded", decode(F.coalesce(F.col(f"`{tokens_col}`"), F.lit(b""))))
+    return carried(docs, decoded=decode(F.coalesce(F.col(f"`{tokens_col}`"), F.lit(b""))))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import byte_bpe, lines, packing, simhash, token_counts
+from meridian.llm import byte_bpe, html_text, lines, packing, passages, quality, simhash, token_counts, vectors
 from meridian.llm.frames import run_folder
 from meridian.sources.tables import read_table
 
@@ -58,6 +58,29 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    coded = byte_bpe.decode_tokens(byte_bpe.encode_texts(_documents(spark, data_dir), ranks), ranks)
+    coded = byte_bpe.encode_texts(_documents(spark, data_dir), ranks)
     return coded.select("row.doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label with a cosine of 0.98 or more."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of every document under fixed rules and rules learned from the quality labels."""
+    judged = quality.judge(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document when passages of 50 or more words are kept in the smallest doc_id only."""
+    return passages.drop_repeated_passages(_documents(spark, data_dir)).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, notices, adverts and reader comments."""
+    return html_text.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
+        "row.page_id", "row.url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meridian.llm.frames import settled, ship_package
 from meridian.llm.groups import connected_components, lowest_members
+from meridian.llm.words import word_blocks
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -26,20 +26,6 @@ NODE_ROWS = 1 << 14
 # Comparisons below which two nodes are compared directly instead of by their children.
 LEAF_PAIRS = 1 << 16
 
-BLANK = re.compile(rb"[ \t\n\x0b\f\r]")
-BLOCK_BYTES = 1 << 20
-
-
-def word_blocks(data: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
-    """The words of a text, some at a time, so that long texts need little memory."""
-    start = 0
-    while start < len(data):
-        blank = BLANK.search(data, start + size)
-        end = blank.start() if blank else len(data)
-        yield data[start:end].split()
-        start = end
-
-
 def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
     """XXH64 of every run of ``length`` words joined by single spaces."""
     joined = b" ".join(words)
