@@ -100,6 +100,17 @@ def without(text: str, starts: np.ndarray, window: int) -> tuple[str, int, int]:
     return " ".join([words[i] for i in kept.tolist()]), len(words), len(words) - len(kept)
 
 
+HASHED = "hash long, id long, row_key long, place long"
+
+
+def _by_document(batch: pd.DataFrame, found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """One row per hash and place found in a document, with the document's keys."""
+    sizes = [len(places) for _, places in found]
+    hashes, places = ([np.concatenate(side) for side in zip(*found)] if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    return pd.DataFrame({"hash": hashes.view(np.int64), "id": np.repeat(batch["id"].to_numpy(), sizes),
+                         "row_key": np.repeat(batch["row_key"].to_numpy(), sizes), "place": places})
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            window: int = WINDOW_WORDS) -> DataFrame:
     """Remove the words of every window of ``window`` words that also stands in a document with a smaller id.
@@ -120,38 +131,39 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     length = window // 2
     text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
     # Dealt by id once; the steps below that need texts share this exchange.
-    rows = carried(docs, id=F.col(f"`{id_col}`").cast("long"), text_key=F.xxhash64(F.col(f"`{text_col}`"))).repartition("id")
-    plain = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"),
-                        F.xxhash64(F.col(f"`{text_col}`")).alias("text_key")).where("id IS NOT NULL AND text IS NOT NULL")
+    rows = (carried(docs, id=F.col(f"`{id_col}`").cast("long")).repartition("id")
+            .select("row", "id", F.xxhash64("row").alias("row_key")))
+    plain = (carried(docs, id=F.col(f"`{id_col}`").cast("long"), text=F.col(f"`{text_col}`"))
+             .select("id", "text", F.xxhash64("row").alias("row_key")).where("id IS NOT NULL AND text IS NOT NULL"))
 
     same_1, same_2 = two_hashes(F.regexp_replace(F.btrim("text", F.lit(BLANKS)), r"[ \t\n\x0B\f\r]+", " "))
-    whole = plain.select("id", "text_key", same_1.alias("same_1"), same_2.alias("same_2"))
+    whole = plain.select("id", "row_key", same_1.alias("same_1"), same_2.alias("same_2"))
     firsts = whole.groupBy("same_1", "same_2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = whole.join(firsts, ["same_1", "same_2"]).where("first < id").select("id", "text_key").distinct()
+    copies = whole.join(firsts, ["same_1", "same_2"]).where("first < id").select("id", "row_key").distinct()
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, key, value in zip(batch["id"], batch["text_key"], batch["text"]):
-                hashes, places = anchors(value, window, length)
-                yield pd.DataFrame({"anchor": hashes.view(np.int64), "id": doc, "text_key": key, "place": places})
+            yield _by_document(batch, [anchors(value, window, length) for value in batch["text"]])
 
-    indexed = (plain.select("id", "text_key", "text").mapInPandas(index, "anchor long, id long, text_key long, place long")
-               .join(copies, ["id", "text_key"], "left_anti"))
+    indexed = (plain.select("id", "row_key", "text").mapInPandas(index, HASHED).withColumnRenamed("hash", "anchor")
+               .join(copies, ["id", "row_key"], "left_anti"))
     shared = indexed.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor")
-    places = indexed.join(shared, "anchor").groupBy("id", "text_key").agg(F.collect_set("place").alias("places"))
+    places = indexed.join(shared, "anchor").groupBy("id", "row_key").agg(F.collect_set("place").alias("places"))
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, key, value, near in zip(batch["id"], batch["text_key"], batch["text"], batch["places"]):
-                hashes, starts = windows_around(value, np.asarray(near, np.int64), window, length)
-                yield pd.DataFrame({"hash": hashes.view(np.int64), "id": doc, "text_key": key, "start": starts})
-
-    windows = (rows.join(places, ["id", "text_key"]).select("id", "text_key", text.alias("text"), "places")
-               .mapInPandas(extend, "hash long, id long, text_key long, start long"))
+            batch = batch[batch["text"].notna()]
+            yield _by_document(batch, [windows_around(value, np.asarray(near, np.int64), window, length)
+                                       for value, near in zip(batch["text"], batch["places"])])
+
+    # A left join asks the same of the shared exchange as the last step does, so that Spark deals texts only once.
+    windows = (rows.join(places, ["id", "row_key"], "left")
+               .select(F.coalesce("id", F.lit(0)).alias("id"), "row_key", F.when(F.col("places").isNotNull(), text).alias("text"), "places")
+               .mapInPandas(extend, HASHED))
     earliest = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    repeats = windows.join(earliest, "hash").where("first < id").groupBy("id", "text_key").agg(F.collect_set("start").alias("starts"))
+    repeats = windows.join(earliest, "hash").where("first < id").groupBy("id", "row_key").agg(F.collect_set("place").alias("starts"))
     removed = repeats.withColumn("whole", F.lit(False)).unionByName(
-        copies.select("id", "text_key", F.array().cast("array<long>").alias("starts"), F.lit(True).alias("whole")))
+        copies.select("id", "row_key", F.array().cast("array<long>").alias("starts"), F.lit(True).alias("whole")))
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def remove(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -162,6 +174,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 done.append(("", n_words, n_words) if whole_copy and n_words >= window else (kept, n_words, n_removed))
             yield pd.DataFrame(done, columns=["kept", "n_words", "n_removed"])
 
-    result = rows.join(removed, ["id", "text_key"], "left").select(
+    result = rows.join(removed, ["id", "row_key"], "left").select(
         "row", remove(text, F.col("starts"), F.coalesce("whole", F.lit(False))).alias("result"))
     return result.select("row", "result.kept", "result.n_words", "result.n_removed")
