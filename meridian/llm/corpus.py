@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import byte_bpe, html_text, lines, packing, passages, quality, simhash, token_counts, vectors
+from meridian.llm import byte_bpe, html_text, language_model, lines, packing, passages, quality, simhash, token_counts, vectors
 from meridian.llm.frames import run_folder
 from meridian.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, without menus, notices, adverts and reader comments."""
     return html_text.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
         "row.page_id", "row.url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Log probability of every document under a backoff model trained on about six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_documents(spark, data_dir), model_path or run_folder(spark, "language-model"), held_out)
