@@ -52,7 +52,7 @@ def hhi(sessions: DataFrame, products: DataFrame, window: Window) -> DataFrame:
     agg = j.groupBy("source").agg(
         F.count_if(F.col("value") > 0).alias("segments"),
         F.max("total").alias("total"),
-        F.sum(F.pow(F.col("value") / F.col("total"), 2)).alias("h"))
+        F.sum(F.pow(F.try_divide("value", "total"), 2)).alias("h"))
     grid = sessions.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(x) for x in SCOPE + ("product_type",)])).alias("source"))
     out = grid.join(agg, "source", "left")

@@ -77,7 +77,7 @@ def product_kpis(products: DataFrame, window: Window, scope: Scope = Scope(),
     agg = base.groupBy("window", *by).agg(F.sum("revenue").alias("product_revenue"),
                                           F.sum("units").alias("product_units"))
     out = agg if by else _window_names(products, which).join(agg, "window", "left")
-    return out.select("window", *by, zero_if_null("product_revenue").alias("product_revenue"),
+    return out.select("window", *by, zero_if_null(F.round("product_revenue")).alias("product_revenue"),
                       zero_if_null("product_units").alias("product_units"))
 
 

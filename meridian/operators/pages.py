@@ -112,7 +112,7 @@ def breakdown_retention(sessions: DataFrame, window: Window, scope: Scope = Scop
 def breakdown_products(products: DataFrame, window: Window, scope: Scope = Scope()) -> DataFrame:
     """Current-versus-previous item revenue by product type."""
     rows = tag_windows(scope.apply(products, with_path=False), window)
-    return _match_windows(rows.groupBy("window", "product_type").agg(F.sum("revenue").alias("value")), "product_type")
+    return _match_windows(rows.groupBy("window", "product_type").agg(F.round(F.sum("revenue")).alias("value")), "product_type")
 
 
 def breakdown_shares(breakdown: DataFrame, window: Window, top: int = 8) -> DataFrame:
@@ -164,7 +164,7 @@ def detail_audience(sessions: DataFrame, products: DataFrame, window: Window, pa
     return out.select(F.col(dim).alias("driver"), "active_users", zero_if_null("sessions").alias("sessions"),
                       "purchasers", zero_if_null("purchase_records").alias("purchase_records"),
                       pct("purchasers", "active_users").alias("conversion_pct"),
-                      zero_if_null("item_revenue").alias("item_revenue"))
+                      zero_if_null(F.round("item_revenue")).alias("item_revenue"))
 
 
 def detail_retention(sessions: DataFrame, window: Window, scope: Scope = Scope()) -> DataFrame:

@@ -2,36 +2,14 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.sources import sinks
+from meridian.sources.paths import declared_nullability
 from meridian.sources.tables import INPUT_TABLES, read_table, table_path
 
 
-def _declared_nullability(path: str) -> dict:
-    """Nullability of top-level columns as declared in a Parquet footer (one file of the table).
-
-    Spark reads every file-source column as nullable, so the declaration is
-    taken from the footer itself; remote or unreadable paths give no answer.
-    """
-    if "://" in path:
-        return {}
-    # the first data file found is enough (the walk stops there; no full listing of a large table)
-    first = path if os.path.isfile(path) else next(glob.iglob(os.path.join(path, "**", "*.parquet"), recursive=True),
-                                                   None)
-    if first is None:
-        return {}
-    try:
-        import pyarrow.parquet as pq
-        return {f.name: f.nullable for f in pq.read_schema(first)}
-    except (ImportError, OSError):
-        return {}
-
-
 def inspect_schema(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> DataFrame:
     """Top-level columns of each table: 1-based position, Spark SQL type name and declared nullability.
 
@@ -39,8 +17,11 @@ def inspect_schema(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> D
     """
     rows = []
     for t in tables:
-        declared = _declared_nullability(table_path(data_dir, t))
-        for i, f in enumerate(read_table(spark, data_dir, t).schema.fields, start=1):
+        table = read_table(spark, data_dir, t)
+        # Spark reads every stored column as nullable, so the declaration is taken from the first file's footer.
+        first = next(iter(table.inputFiles()), None)
+        declared = declared_nullability(spark, first) if first else {}
+        for i, f in enumerate(table.schema.fields, start=1):
             rows.append((t, i, f.name, f.dataType.simpleString(), declared.get(f.name, f.nullable)))
     return spark.createDataFrame(rows, "table string, position int, name string, type string, nullable boolean")
 

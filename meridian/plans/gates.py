@@ -15,6 +15,7 @@ from meridian.plans.context import Job
 from meridian.plans.files import fingerprints, inspect_schema
 from meridian.session import checkpoint_dir
 from meridian.sources import sinks
+from meridian.sources.paths import exists
 
 NEGATIVE_VALUES_SQL = """
 SELECT 'sessions' AS mart, c AS "column", n AS negative_rows, n = 0 AS passed FROM (
@@ -187,9 +188,13 @@ def gate_rollup(spark: SparkSession, data_dir: str, evidence_path: str | None =
 def audit_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None = None) -> DataFrame:
     """Declared versus actual rows and bytes of each mart against a manifest document.
 
-    Without ``manifest_path`` the manifest is first written by ``mart_manifest`` to
-    the session's shared checkpoint folder, then read back and checked.
+    Without ``manifest_path`` the manifest stored beside the marts is checked.  Only where
+    there is none, it is first written by ``mart_manifest`` to the session's shared
+    checkpoint folder, then read back and checked.
     """
+    beside = os.path.join(data_dir, build.MANIFEST_FILE)
+    if manifest_path is None and exists(spark, beside):
+        manifest_path = beside
     if manifest_path is None:
         manifest_path = os.path.join(checkpoint_dir(spark), f"mart-manifest-{uuid.uuid4().hex}.json")
         build.mart_manifest(spark, data_dir, manifest_path)

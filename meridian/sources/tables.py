@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meridian.sources.paths import exists
+
 INPUT_TABLES = ("web_export", "event_facts", "item_facts", "published_sessions", "published_products",
                 "channel_rules", "metric_catalog")
 
@@ -54,9 +56,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def require_tables(data_dir: str, names) -> None:
+def require_tables(spark: SparkSession, data_dir: str, names) -> None:
     """Stop before any work when an input is missing."""
-    missing = [n for n in names if not os.path.exists(table_path(data_dir, n))]
+    missing = [n for n in names if not exists(spark, table_path(data_dir, n))]
     if missing:
         raise FileNotFoundError(f"missing input tables in {data_dir}: {', '.join(missing)}")
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from meridian.session import checkpoint_dir
 
 MONTH = "event_month"
+# A century: no file is too old to be read.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_path(path: str) -> str:
@@ -23,12 +25,14 @@ def stream_path(path: str) -> str:
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read Parquet files under ``path`` as a stream, oldest first.
+    """Read Parquet files under ``path`` as a stream, oldest first and whatever their age.
 
+    Without an age limit of its own, Spark would pass over files that are a week older
+    than the newest one it knows, such as copied or backfilled shards.
     ``max_files_per_trigger`` bounds the files per micro-batch (None: all
     files available when the batch is planned).
     """
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
@@ -45,11 +49,16 @@ def month_of(c: str = "event_date"):
 
 
 def run_until_caught_up(writer, timeout_s: float | None = None):
-    """Start a query that processes everything available, then stops (restartable from its checkpoint)."""
+    """Start a query that processes everything available, then stops (restartable from its checkpoint).
+
+    Raises when ``timeout_s`` ends before all files are processed: the table is then
+    incomplete until a later call has caught up.
+    """
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"the stream was not caught up after {timeout_s} seconds; call it again to go on")
     if query.exception() is not None:
         raise query.exception()
     return query
