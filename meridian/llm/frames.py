@@ -36,12 +36,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists in whatever store Spark reaches it through."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def two_hashes(value: Column) -> list[Column]:
     """128 bits of hash as two long columns, so that equal hashes mean equal values at any corpus size."""
     return [F.xxhash64(value), F.xxhash64(F.lit(1), value)]

@@ -16,14 +16,14 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# What rules may ask about: shares and averages, so that they mean the same for short and long texts.
+# What rules may ask about: one count divided by another, so that it means the same for short and long texts.
 FEATURES = {
-    "word_length": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "capitals_per_char": F.try_divide("n_capitals", "word_chars"),
-    "calls_per_word": F.try_divide("n_calls", "n_words"),
-    "repeat_share": F.try_divide("n_repeat_words", "n_words"),
-    "repeated_lines": F.try_divide("n_dup_lines", "n_words"),
+    "word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "capitals_per_char": ("n_capitals", "word_chars"),
+    "calls_per_word": ("n_calls", "n_words"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_words"),
 }
 THRESHOLDS = 32
 MAX_RULES = 12
@@ -32,6 +32,11 @@ MIN_PRECISION = 0.9
 MIN_COVERED = 10
 
 
+def feature(name: str) -> Column:
+    """A feature's value, 0 where its divisor is 0."""
+    return F.coalesce(F.try_divide(*FEATURES[name]), F.lit(0.0))
+
+
 def bound(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
@@ -104,7 +109,7 @@ class Condition:
         return place > self.bin if self.above else place <= self.bin
 
     def on_features(self) -> Column:
-        value = F.coalesce(FEATURES[self.feature], F.lit(0.0))
+        value = feature(self.feature)
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -153,7 +158,7 @@ def learn_rules(measured: DataFrame, labels: DataFrame, min_precision: float = M
     no rules.  Only counts per bin come to the driver, never documents.
     """
     labelled = settled(measured.join(labels.where("id IS NOT NULL AND low IS NOT NULL"), "id").where(~too_short_or_repetitive())
-                       .select("id", "low", *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in FEATURES.items()]))
+                       .select("id", "low", *[feature(name).alias(name) for name in FEATURES]))
     quantiles = [i / THRESHOLDS for i in range(THRESHOLDS)]
     found = labelled.groupBy("low").agg(*[F.percentile_approx(name, quantiles, 10_000).alias(name) for name in FEATURES]).collect()
     if len(found) < 2:

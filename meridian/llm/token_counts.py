@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.frames import carried, path_exists, ship_package
+from meridian.llm.frames import carried, ship_package
 from meridian.llm.stretches import pieces, stretches
+from meridian.sources.paths import exists
 
 # Pieces whose counts a worker remembers at a time, and the longest piece worth remembering.
 MEMORY_PIECES = 500_000
@@ -121,7 +122,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, text_col
         return cache.where(F.col("version") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     missing = docs.select(digest.alias("digest"), text.alias("text")).dropDuplicates(["digest"])
-    if path_exists(spark, cache_path):
+    if exists(spark, cache_path):
         missing = missing.join(stored(), "digest", "left_anti")
     (missing.mapInPandas(encode, "digest binary, n_tokens long").withColumn("version", F.lit(version))
      .write.mode("append").partitionBy("version").parquet(cache_path))
