@@ -130,9 +130,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ship_package(docs.sparkSession)
     length = window // 2
     text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
-    # Dealt by id once; the steps below that need texts share this exchange.
-    rows = (carried(docs, id=F.col(f"`{id_col}`").cast("long")).repartition("id")
-            .select("row", "id", F.xxhash64("row").alias("row_key")))
+    # Texts are dealt once, by the keys that both joins below use; Spark then shares the exchange between them.
+    rows = (carried(docs, id=F.col(f"`{id_col}`").cast("long")).select("row", "id", F.xxhash64("row").alias("row_key"))
+            .repartition("id", "row_key"))
     plain = (carried(docs, id=F.col(f"`{id_col}`").cast("long"), text=F.col(f"`{text_col}`"))
              .select("id", "text", F.xxhash64("row").alias("row_key")).where("id IS NOT NULL AND text IS NOT NULL"))
 
@@ -156,9 +156,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield _by_document(batch, [windows_around(value, np.asarray(near, np.int64), window, length)
                                        for value, near in zip(batch["text"], batch["places"])])
 
-    # A left join asks the same of the shared exchange as the last step does, so that Spark deals texts only once.
+    # The left join and the use of the whole row ask the exchange for the same columns and rows as the last step does.
+    near = F.col("places").isNotNull() & (F.xxhash64("row") == F.col("row_key"))
     windows = (rows.join(places, ["id", "row_key"], "left")
-               .select(F.coalesce("id", F.lit(0)).alias("id"), "row_key", F.when(F.col("places").isNotNull(), text).alias("text"), "places")
+               .select(F.coalesce("id", F.lit(0)).alias("id"), "row_key", F.when(near, text).alias("text"), "places")
                .mapInPandas(extend, HASHED))
     earliest = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     repeats = windows.join(earliest, "hash").where("first < id").groupBy("id", "row_key").agg(F.collect_set("place").alias("starts"))
