@@ -15,7 +15,7 @@ from meridian.llm.frames import carried, ship_package
 from meridian.llm.stretches import pieces, stretches
 from meridian.sources.paths import exists
 
-# Pieces whose counts a worker remembers at a time, and the longest piece worth remembering.
+# Pieces whose counts a worker remembers in each of two generations, and the longest piece worth remembering.
 MEMORY_PIECES = 500_000
 MEMORY_PIECE_CHARS = 64
 
@@ -53,16 +53,21 @@ def is_byte_level(kind: str, model: bytes) -> bool:
 
 
 class LedPieces(dict):
-    """Token counts of pieces led by a space, counted when first asked for."""
+    """Token counts of pieces led by a space, counted when first asked for.
+
+    A full memory becomes the older generation, from which pieces still in use move on.
+    """
 
     def __init__(self, count: Callable[[str], int]):
         super().__init__()
         self.count = count
+        self.older: dict[str, int] = {}
 
     def __missing__(self, piece: str) -> int:
-        n = self.count(" " + piece)
+        n = self.older.get(piece) or self.count(" " + piece)
         if len(piece) <= MEMORY_PIECE_CHARS:
             if len(self) >= MEMORY_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = n
         return n

@@ -194,3 +194,11 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
         spark.createDataFrame(list(pages.items()), "page_id long, html string")).select("row.page_id", "main_text").collect()}
     assert got[1] == got[2] == got[3] == " ".join(["A & B", *prose])
     assert got[4] == got[5] == got[7] == ""
+
+
+def test_remembered_pieces_outlive_a_full_memory(monkeypatch):
+    monkeypatch.setattr(token_counts, "MEMORY_PIECES", 2)
+    asked = []
+    known = token_counts.LedPieces(lambda piece: asked.append(piece) or len(piece))
+    assert [known[piece] for piece in ("a", "bb", "ccc", "a", "dddd", "a", "bb")] == [2, 3, 4, 2, 5, 2, 3]
+    assert asked == [" a", " bb", " ccc", " dddd", " bb"]
