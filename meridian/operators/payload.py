@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as SW
 from pyspark.sql import functions as F
 
+from meridian.functions.frames import with_row
 from meridian.operators import history
 
-KPI_NAMES = ("events", "users", "sessions", "purchasers", "purchases", "revenue", "coverage_days")
+PAGES = ("executive", "funnel", "acquisition", "products", "retention", "trust")
 
 
 def _tidy(df: DataFrame, page: str, slot: str, name: str, value: str, order=None) -> DataFrame:
@@ -36,16 +37,20 @@ def _metrics(kpis: DataFrame, page: str, names) -> DataFrame:
 
 
 def dashboard_payload(events: DataFrame, items: DataFrame) -> DataFrame:
+    """All six pages, each with metrics, trend, breakdown and detail; ``ord`` is unique within a slot."""
     kpis = history.history_kpis(events, items)
     reach = history.history_segment_reach(events)
     channels = reach.where(F.col("kind") == "channel")
     devices = reach.where(F.col("kind") == "device")
-    trend = history.history_trend_users(events)
+    countries = history.history_countries_top(events, 12)
+    # every page shows the same daily series, computed once
+    trend = _tidy(history.history_trend_users(events), "", "trend", "label", "value", [F.col("event_date")])
+    returning = with_row(history.history_repeat_rate(events), history.half_split_counts(events))
     parts = [
         _metrics(kpis, "executive", ("users", "sessions", "purchasers", "purchases", "revenue")),
-        _tidy(trend, "executive", "trend", "label", "value", [F.col("event_date")]),
+        trend.withColumn("page", F.explode(F.array(*[F.lit(page) for page in PAGES]))),
         _tidy(channels, "executive", "breakdown", "name", "value"),
-        _tidy(history.history_countries_top(events, 12), "executive", "detail", "name", "value"),
+        _tidy(countries, "executive", "detail", "name", "value"),
         _metrics(kpis, "funnel", ("users", "purchasers", "purchases")),
         _tidy(history.journey_reach(events), "funnel", "breakdown", "stage", "users", [F.col("stage_rank")]),
         _tidy(devices, "funnel", "detail", "name", "purchasers"),
@@ -55,11 +60,13 @@ def dashboard_payload(events: DataFrame, items: DataFrame) -> DataFrame:
         _metrics(kpis, "products", ("revenue", "purchases")),
         _tidy(history.history_product_types(items), "products", "breakdown", "name", "value"),
         _tidy(history.history_product_detail_top(items, 20), "products", "detail", "product", "revenue"),
-        _metrics(history.history_repeat_rate(events), "retention", ("groups", "multi_day", "repeat_rate")),
-        _metrics(history.half_split_counts(events), "retention",
-                 ("previous_users", "current_users", "previous_purchases", "current_purchases")),
+        _metrics(returning, "retention", ("groups", "multi_day", "repeat_rate", "previous_users", "current_users",
+                                          "previous_purchases", "current_purchases")),
+        _tidy(devices, "retention", "breakdown", "name", "value"),
+        _tidy(countries, "retention", "detail", "name", "value"),
         _metrics(kpis, "trust", ("events", "coverage_days")),
         _tidy(history.history_event_mix(events), "trust", "breakdown", "name", "value"),
+        _tidy(history.journey_reach(events), "trust", "detail", "stage", "users", [F.col("stage_rank")]),
         _tidy(history.filter_values(events), "trust", "filters", "value", "events",
               [F.col("kind"), F.col("ord")]),
     ]
