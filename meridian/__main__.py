@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from meridian.plans import audit, build, export, extras, files, gates, history, kpis, lenses, pages, streams
+from meridian.plans import audit, build, customers, export, extras, files, gates, history, kpis, lenses, pages, releases, streams
 from meridian.session import build_session
 
-MODULES = (kpis, pages, history, lenses, build, audit, gates, files, export, extras, streams)
+MODULES = (kpis, pages, history, lenses, build, audit, gates, files, export, extras, streams, customers, releases)
 
 
 def jobs() -> dict:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as SW
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meridian.functions.columns import is_true, pct, zero_if_null
 from meridian.functions.scope import Scope, can_drill, next_dimension
@@ -227,3 +228,16 @@ def segment_daily_users(sessions: DataFrame, window: Window, dim: str = "channel
     cond = grid["g"].eqNullSafe(daily["segment"]) & (grid["event_date"] == daily["d"])
     return grid.join(daily, cond, "left").select(F.col("g").alias("segment"), "event_date",
                                                  F.coalesce(F.col("v"), F.lit(0)).cast("double").alias("value"))
+
+
+def page_fields(part: str, rows: DataFrame, order) -> DataFrame:
+    """A small result as one row per row and column: (part, ord, field, value, text).
+
+    Numbers stand in ``value``, everything else in ``text``.  The rows are numbered in one
+    task; a page part has one row per segment, day or metric, not per event.
+    """
+    numbers = {f.name for f in rows.schema if isinstance(f.dataType, T.NumericType)}
+    fields = [F.struct(F.lit(c).alias("field"), (F.col(c) if c in numbers else F.lit(None)).cast("double").alias("value"),
+                       (F.lit(None) if c in numbers else F.col(c)).cast("string").alias("text")) for c in rows.columns]
+    numbered = rows.withColumn("ord", F.row_number().over(SW.orderBy(*order)))
+    return numbered.select(F.lit(part).alias("part"), "ord", F.inline(F.array(*fields)))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.scope import PAGES
 from meridian.operators import history, lenses, metrics, pages
 from meridian.plans.context import Job, scope_of
-from meridian.plans.pages import WINDOWS_30_SQL, page_breakdown
+from meridian.plans.pages import WINDOWS_30_SQL, page_breakdown, page_detail, page_trend
 from meridian.functions.frames import with_row
 
 TREND_PAGES = ("executive", "funnel", "acquisition", "products", "trust")
@@ -268,6 +270,40 @@ def finding_facts(spark: SparkSession, data_dir: str, period="30") -> DataFrame:
                       "leak_to")
 
 
+def page_lenses(spark: SparkSession, data_dir: str, period="30", channel=None, device=None, country=None, uplift=10,
+                min_users=100, min_purchasers=5) -> DataFrame:
+    """Per page and scope: stability, main change, concentration, best segment of the page's own dimension and what-if gain."""
+    job, scope = Job(spark, data_dir), scope_of(channel, device, country)
+    w = job.window(period)
+
+    def all_pages(part, column):
+        frames = [part(job, page, period, scope).withColumn(column, F.lit(page)) for page in PAGES]
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    kpi, product_kpi = _kpi(job, period, scope), metrics.product_kpis(job.t.products, w, scope, ("current",))
+    breakdowns = all_pages(page_breakdown, "source")
+    stats = lenses.trend_stats(all_pages(lambda *a: page_trend(*a).withColumn("value", F.col("value").cast("double")), "page"), PAGES)
+    driver = lenses.change_drivers(breakdowns, w.comparison_available, 1).select(
+        F.col("source").alias("page"), F.col("name").alias("driver"), F.col("change").alias("driver_change"))
+    leaders = lenses.concentration(breakdowns, product_kpi.select(F.lit("products").alias("source"), F.col("product_revenue").alias("D")),
+                                   PAGES).select(F.col("source").alias("page"), "leader", "leader_value", "top3_share")
+    returns = page_detail(job, "retention", period, scope)
+    gaps = [lenses.segment_gap(lenses.rank_segments(page_detail(job, page, period, scope), returns, min_users, min_purchasers))
+            .where(F.col("kind") == kind).select(F.lit(shown).alias("page"), "best", "best_rate", "gap_pp")
+            for page, kind, shown in (("funnel", "conversion", "funnel"), ("acquisition", "conversion", "acquisition"),
+                                      ("acquisition", "return", "retention"))]
+    share = F.lit(float(uplift)) / 100
+    of = F.col("page")
+    gain = (F.when(of.isin("executive", "funnel"), lenses.capped("purchasers", "users", F.lit(uplift))["incremental"])
+            .when(of == "retention", lenses.capped("returning_users", "users", F.lit(uplift))["incremental"])
+            .when(of == "acquisition", F.col("purchasers") * share)
+            .when(of == "products", F.coalesce("leader_value", F.lit(0)) * share))
+    out = (with_row(stats.select("page", "mean", "cv", "change"), kpi.select("users", "purchasers", "returning_users"))
+           .join(driver, "page", "left").join(leaders, "page", "left").join(reduce(lambda a, b: a.unionByName(b), gaps), "page", "left"))
+    return out.select("page", "mean", "cv", "change", "driver", "driver_change", "leader", "top3_share", "best", "best_rate", "gap_pp",
+                      gain.alias("gain"))
+
+
 TREND_STATS_BY_CHANNEL_30_DAY_SQL = WINDOWS_30_SQL + """,
 d AS (SELECT channel, event_date, count(DISTINCT user_id) AS v FROM published_sessions, w
       WHERE event_date BETWEEN cs AND ce GROUP BY channel, event_date),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meridian.functions.columns import UNKNOWN
 from meridian.operators import metrics, pages
 from meridian.plans.context import Job, scope_of
 
@@ -211,3 +213,52 @@ def result_context(spark: SparkSession, data_dir: str, page="executive", period=
     bd = page_breakdown(job, page, period, scope)
     kpi = metrics.session_kpis(job.t.sessions, w, scope_of(channel, device, country), ("current",))
     return pages.result_context(bd, kpi, w, page, scope)
+
+
+def page_trend(job: Job, page: str, period, scope) -> DataFrame:
+    if page == "retention":
+        return pages.trend_retention(job.t.sessions, job.window(period), scope)
+    return pages.trend_daily(job.t.sessions, job.t.products, job.window(period), page, scope)
+
+
+def page_detail(job: Job, page: str, period, scope) -> DataFrame:
+    w = job.window(period)
+    if page == "products":
+        return pages.detail_products_top(job.t.products, w, scope, 20)
+    if page == "retention":
+        return pages.detail_retention(job.t.sessions, w, scope)
+    return pages.detail_audience(job.t.sessions, job.t.products, w, page, scope)
+
+
+def page_result(spark: SparkSession, data_dir: str, page="executive", period="30", channel=None, device=None, country=None,
+                path=None, sort=None, descending=True, rows=None) -> DataFrame:
+    """Everything a dashboard page shows for one scope and drill path: metrics, trend, breakdown, detail and context.
+
+    One row per part, row and column of the single results; numbers stand in ``value``,
+    everything else in ``text``.  ``sort``, ``descending`` and ``rows`` arrange the detail table.
+    """
+    job, scope = Job(spark, data_dir), scope_of(channel, device, country, path)
+    w = job.window(period)
+    cards = metrics.kpi_cards(job.t.sessions, job.t.products, job.t("metric_catalog"), w, scope)
+    breakdown, detail = page_breakdown(job, page, period, scope), page_detail(job, page, period, scope)
+    context = pages.result_context(breakdown, metrics.session_kpis(job.t.sessions, w, scope, ("current",)), w, page, scope)
+    # The rows are put in order by what is stored, before a missing name gets its label.
+    of = F.col("field")
+    shown = pages.page_fields("breakdown", breakdown, [F.desc("value"), F.asc_nulls_last("name"), F.desc("previous")]).withColumns({
+        "value": F.when((of != "previous") | F.lit(w.comparison_available), F.col("value")),
+        "text": F.when(of == "name", F.coalesce("text", F.lit(UNKNOWN)))})
+    sort = sort or ("revenue" if page == "products" else "active_users")
+    if sort not in detail.columns:
+        raise ValueError(f"the detail of page {page!r} has no column {sort!r}; it has {', '.join(detail.columns)}")
+    key = ("product", "category") if page == "products" else ("driver",)
+    order = [F.desc_nulls_last(sort) if descending else F.asc_nulls_last(sort), *[F.asc_nulls_last(k) for k in key]]
+    table = pages.page_fields("detail", detail, order)
+    if rows is not None:
+        table = table.where(F.col("ord") <= int(rows))
+    parts = [pages.page_fields("metrics", cards, ["metric_id"]),
+             pages.page_fields("trend", page_trend(job, page, period, scope), ["event_date"]), shown, table,
+             pages.page_fields("context", context, ["dimension"])]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
