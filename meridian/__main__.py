@@ -6,7 +6,7 @@
 Without ``--out`` the first rows are shown; with it the result is written by
 Spark (Parquet by default, or JSON/CSV with ``--format``); an existing ``--out``
 folder is an error unless ``--replace`` is given.  ``--list`` prints
-the available jobs.
+the available jobs.  A build or gate job whose result blocks publication ends with status 1.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ import inspect
 import sys
 
 from meridian.plans import audit, build, customers, export, extras, files, gates, history, kpis, lenses, pages, releases, streams
-from meridian.session import build_session
+from meridian.session import build_session, checkpoint_dir
 
 MODULES = (kpis, pages, history, lenses, build, audit, gates, files, export, extras, streams, customers, releases)
 
+# Rows of a gate job's result that block publication.
+BLOCKING = {"validate_build": "NOT passed", "gate_rollup": "verdict = 'blocked'"}
+
 
 def jobs() -> dict:
     """Public job functions of the plan modules, by name: those taking (spark, data_dir, ...)."""
@@ -51,6 +54,7 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
     parser.add_argument("--replace", action="store_true", help="replace an existing --out folder")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    parser.add_argument("--shared", help="shared folder for results without a path of their own (default: spark.checkpoint.dir)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -69,6 +73,8 @@ def main(argv=None) -> int:
         params["path"] = [tuple(step.split(":", 1)) for step in params["path"].split(",") if step]
     spark = build_session(args.master, shuffle_partitions=None if args.master is None else 8,
                           app_name=f"meridian-{args.job}")
+    if args.shared:
+        checkpoint_dir(spark, args.shared)
     result = available[args.job](spark, args.data_dir, **params)
     if args.out:
         writer = result.write.mode("overwrite" if args.replace else "errorifexists")
@@ -77,7 +83,7 @@ def main(argv=None) -> int:
         getattr(writer, args.format)(args.out)
     else:
         result.show(50, truncate=False)
-    return 0
+    return int(args.job in BLOCKING and not result.where(BLOCKING[args.job]).isEmpty())
 
 
 if __name__ == "__main__":

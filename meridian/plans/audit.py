@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meridian.functions.windows import resolve_bounds
 from meridian.operators import audit, marts
 from meridian.plans.context import Job
+from meridian.plans.files import record_fingerprints
+from meridian.session import run_folder
 from meridian.sources.tables import Tables
 
 AUDIT_WINDOWS_SQL = """WITH b AS (SELECT max(event_date) AS hi FROM published_sessions),
@@ -223,13 +225,11 @@ def audit_anchor_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_raw_recompute(spark: SparkSession, data_dir: str, evidence_path: str | None = None) -> DataFrame:
     """Recompute headline numbers from the facts for all history and the last 30 days.
 
-    Given ``evidence_path``, the SHA-256 fingerprints of the fact files used are
-    written there as a JSON document.
+    The SHA-256 fingerprints of the fact files used are written to ``evidence_path`` as
+    JSON lines, by default to a new folder below the shared checkpoint folder.
     """
     job = Job(spark, data_dir)
-    if evidence_path:
-        from meridian.plans.files import record_fingerprints
-        record_fingerprints(spark, data_dir, ("event_facts", "item_facts"), evidence_path)
+    record_fingerprints(spark, data_dir, ("event_facts", "item_facts"), evidence_path or run_folder(spark, "fact-fingerprints"))
     return audit.raw_recompute(job.t.events, job.t.items, _anchor(job))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meridian.operators import extras, pages, payload
 from meridian.plans.context import Job, scope_of
 from meridian.plans.pages import WINDOWS_30_SQL
+from meridian.session import run_folder
 from meridian.sources import sinks
 from meridian.sources.tables import Tables
 
@@ -97,12 +98,11 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_detail_csv(spark: SparkSession, data_dir: str, page="executive", period="30", out_path=None,
                       channel=None, device=None, country=None, path=None) -> DataFrame:
-    """All rows of a page's audience detail; given ``out_path`` also one CSV file of JSON-quoted values."""
+    """All rows of a page's audience detail, also written as one CSV file to ``out_path`` or a new folder."""
     job = Job(spark, data_dir)
     detail = pages.detail_audience(job.t.sessions, job.t.products, job.window(period), page,
                                    scope_of(channel, device, country, path))
-    if out_path:
-        sinks.write_quoted_csv(detail, out_path)
+    sinks.write_quoted_csv(detail, out_path or run_folder(spark, "detail-csv"))
     return detail
 
 

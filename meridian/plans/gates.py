@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from meridian.operators import audit, gates
 from meridian.plans import build
 from meridian.plans.context import Job
 from meridian.plans.files import fingerprints, inspect_schema
-from meridian.session import checkpoint_dir
+from meridian.session import run_folder
 from meridian.sources import sinks
 from meridian.sources.paths import exists
 
@@ -167,21 +166,19 @@ def gate_rollup(spark: SparkSession, data_dir: str, evidence_path: str | None =
                 fail: bool = False) -> DataFrame:
     """Roll every gate up by severity into one verdict: blocked, limited or publishable.
 
-    Given ``evidence_path`` the check results and the verdict are written as one
-    JSON document; with ``fail=True`` a blocked verdict raises (a failing exit status).
+    The check results and the verdict are written to ``evidence_path`` as JSON lines, by
+    default to a new folder below the shared checkpoint folder.  With ``fail=True`` a
+    blocked verdict raises.
     """
-    checks = gate_checks(spark, data_dir)
+    found = gate_checks(spark, data_dir)
+    checks = spark.createDataFrame(found.collect(), found.schema)  # a dozen rows: no gate runs twice
     out = gates.rollup(checks)
-    if evidence_path or fail:
-        if evidence_path:
-            # one JSON-lines document: every check with its severity roll-up and the verdict
-            per = out.select("severity", F.col("checks").alias("severity_checks"),
-                             F.col("failed").alias("severity_failed"), "failed_checks", "verdict")
-            sinks.write_json_lines(checks.join(F.broadcast(per), "severity", "left"), evidence_path)
-        verdict = out.select("verdict").first()
-        if fail and verdict is not None and verdict["verdict"] == "blocked":
-            failed = out.where(F.col("severity") == "P1").select("failed_checks").first()["failed_checks"]
-            raise RuntimeError("publication blocked: " + ", ".join(failed))
+    per = out.select("severity", F.col("checks").alias("severity_checks"), F.col("failed").alias("severity_failed"), "failed_checks", "verdict")
+    sinks.write_json_lines(checks.join(F.broadcast(per), "severity", "left"), evidence_path or run_folder(spark, "gate-evidence"))
+    if fail:
+        blocked = out.where("severity = 'P1' AND verdict = 'blocked'").first()
+        if blocked is not None:
+            raise RuntimeError("publication blocked: " + ", ".join(blocked["failed_checks"]))
     return out
 
 
@@ -196,7 +193,7 @@ def audit_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None
     if manifest_path is None and exists(spark, beside):
         manifest_path = beside
     if manifest_path is None:
-        manifest_path = os.path.join(checkpoint_dir(spark), f"mart-manifest-{uuid.uuid4().hex}.json")
+        manifest_path = f"{run_folder(spark, 'mart-manifest')}.json"
         build.mart_manifest(spark, data_dir, manifest_path)
     doc = sinks.read_json_document(spark, manifest_path) or {"marts": {}}
     declared = [(m, v.get("rows"), v.get("bytes")) for m, v in doc.get("marts", {}).items()]

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from meridian.__main__ import jobs, main
 
 
@@ -19,3 +21,16 @@ def test_run_writes_result(spark, sf01):
                  "--out", out, "--format", "json"]) == 0
     rows = spark.read.json(out).collect()
     assert rows and {"name", "value", "previous"} <= set(rows[0].asDict())
+
+
+# The marts of the test tables are complete but repeat their grain.
+@pytest.mark.parametrize("job, status", [("validate_build", 0), ("gate_rollup", 1)])
+def test_a_blocked_publication_ends_with_status_1(spark, sf01, job, status):
+    assert main([job, sf01, "--master", "local[2]"]) == status
+
+
+def test_a_build_without_recent_revenue_ends_with_status_1(spark, sf01):
+    folder = tempfile.mkdtemp(prefix="meridian-cli-")
+    spark.read.parquet(f"{sf01}/published_sessions.parquet").write.parquet(f"{folder}/published_sessions.parquet")
+    spark.read.parquet(f"{sf01}/published_products.parquet").where("false").write.parquet(f"{folder}/published_products.parquet")
+    assert main(["validate_build", folder, "--master", "local[2]"]) == 1
