@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -37,23 +37,35 @@ SURROUNDING_NAMES = set(
     "newsletter notice notification popup promo promoted promotion reactions related replies reply respond responses search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split())
 ARTICLE = {"article", "main"}
+# Elements that hold a text with its headings, lists and tables, not just one part of it.
+HOLDERS = {"", "html", "body", "div", "section", "form", "td", *ARTICLE}
 WHOLE_PAGE = {"html", "body", *ARTICLE}
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 # Elements nested deeper than this count as part of the last level, as in browsers.
 DEEPEST = 512
 
-# Share of the best path's weight that a path needs, and the reach of smoothing in steps between paths.
+# Share of the best path's weight that a path needs to be kept for itself, and the reach of smoothing in steps between paths.
 LEAST_SHARE = 0.05
 REACH = 1.0
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element of a page; the page itself is one without name and parent."""
+
+    name: str = ""
+    parent: Element | None = None
+    surrounding: bool = False
+    in_article: bool = False
+
+
 @dataclass
 class Block:
     """Text of one element without its child blocks; the path leads from the root to that element."""
 
     path: tuple[str, ...]
-    surrounding: bool
+    element: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -64,15 +76,16 @@ class Block:
 
 def blocks_of(html: str) -> Iterator[Block]:
     """The blocks of text of a page in order; unclosed and stray tags are taken as browsers take them."""
-    opened: list[tuple[str, bool]] = []  # element and whether it surrounds the article
-    links, block, at = 0, Block((), False), 0
+    page = Element()
+    opened: list[Element] = []
+    links, block, at = 0, Block((), page), 0
 
     def new_block() -> Block:
-        return Block(tuple(name for name, _ in opened[:DEEPEST]), bool(opened) and opened[-1][1])
+        return Block(tuple(element.name for element in opened[:DEEPEST]), opened[-1] if opened else page)
 
     def close(name: str, within: int = 0) -> None:
         for i in range(len(opened) - 1, within - 1, -1):
-            if opened[i][0] == name:
+            if opened[i].name == name:
                 del opened[i:]
                 return
 
@@ -94,15 +107,16 @@ def blocks_of(html: str) -> Iterator[Block]:
         if ends:
             close(name)
         elif name not in VOID:
-            close("p", max((i for i, (x, _) in enumerate(opened) if x in ("button", "td", "th", "table")), default=0))
+            close("p", max((i for i, x in enumerate(opened) if x.name in ("button", "td", "th", "table")), default=0))
             if name == "body":
                 close("head")
-            if opened and opened[-1][0] in CLOSED_BY_NEXT.get(name, ()):
+            if opened and opened[-1].name in CLOSED_BY_NEXT.get(name, ()):
                 opened.pop()
-            inside = any(x in ARTICLE for x, _ in opened)
+            parent = opened[-1] if opened else page
             words = {w for names in NAMES.findall(found[4] or found[7] or "") for w in WORDS.findall("".join(names).lower())}
-            marks = ({name} & SURROUNDINGS | words & SURROUNDING_NAMES) - ({"header"} if inside else set())
-            opened.append((name, bool(opened) and opened[-1][1] or name not in WHOLE_PAGE and bool(marks)))
+            marks = ({name} & SURROUNDINGS | words & SURROUNDING_NAMES) - ({"header"} if parent.in_article else set())
+            opened.append(Element(name, parent, parent.surrounding or name not in WHOLE_PAGE and bool(marks),
+                                  parent.in_article or name in ARTICLE))
         block = new_block()
     block.parts.append(html[at:])
     yield block
@@ -118,26 +132,68 @@ def steps_between(left: tuple[str, ...], right: tuple[str, ...]) -> int:
     return len(left) + len(right) - 2 * common
 
 
-def main_text(html: str) -> str:
-    """The article of a page: blocks on tag paths that carry much unlinked, punctuated text for each element.
+def lineage(element: Element | None) -> Iterator[Element]:
+    """The element and all that it lies in, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
 
-    Text length and punctuation are added up per path and divided by its blocks.  Each path
-    takes part of the weight of near paths, so that headings next to paragraphs stay, and
-    paths under ``LEAST_SHARE`` of the best are left out, as is what marks itself as
-    surroundings of an article.
+def holder_of(first: Element, last: Element) -> Element:
+    """The lowest element that holds both elements and what belongs to their text, such as lists and tables."""
+    # Text directly in a table cell belongs to its table; a cell with paragraphs is part of a page's layout.
+    first, last = (element.parent if element.name == "td" else element for element in (first, last))
+    around = set(lineage(first))
+    return next(element for element in lineage(last) if element in around and element.name in HOLDERS)
+
+
+def elements_within(holder: Element, elements: Iterable[Element]) -> set[Element]:
+    """Those of the elements, and of what they lie in, that are the holder or lie in it."""
+    known = {holder: True}
+    for element in elements:
+        passed = []
+        for at in lineage(element):
+            if at in known:
+                break
+            passed.append(at)
+        known.update(dict.fromkeys(passed, known.get(at, False)))
+    return {element for element, within in known.items() if within}
+
+
+def main_text(html: str) -> str:
+    """The article of a page: all that lies where its tag paths carry much unlinked, punctuated text for each element.
+
+    Text length and punctuation are added up per path and divided by its blocks.  Articles
+    that the page names as such are kept whole if they have at least half of its unlinked
+    text; otherwise the lowest element that holds all paths of some weight is.  So lists,
+    tables and captions stay, however short.  Elsewhere a path stays if it has
+    ``LEAST_SHARE`` of the best weight after taking part of the weight of near paths, as
+    headings next to paragraphs do.  What marks itself as surroundings of an article is
+    left out everywhere.
     """
-    texts = [(block, text) for block in blocks_of(html) if not block.surrounding and (text := block.text)]
+    texts = [(block, text) for block in blocks_of(html) if not block.element.surrounding and (text := block.text)]
+    if not texts:
+        return ""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
+    unlinked = {True: 0, False: 0}
     for block, text in texts:
-        for i, n in enumerate((max(0, len(text) - block.linked), len(PUNCTUATION.findall(text)), 1)):
+        chars = max(0, len(text) - block.linked)
+        unlinked[block.element.in_article] += chars
+        for i, n in enumerate((chars, len(PUNCTUATION.findall(text)), 1)):
             sums[block.path][i] += n
     own = {path: chars / n * (1 + marks / n) for path, (chars, marks, n) in sums.items()}
     smooth = {}
     for path in own:
         near = [(math.exp(-steps_between(path, other) ** 2 / (2 * REACH ** 2)), weight) for other, weight in own.items()]
         smooth[path] = sum(share * weight for share, weight in near) / sum(share for share, _ in near)
-    least = LEAST_SHARE * max(smooth.values(), default=0)
-    return " ".join(text for block, text in texts if smooth[block.path] >= least)
+    least = LEAST_SHARE * max(smooth.values())
+    if unlinked[True] and unlinked[True] >= unlinked[False]:
+        content = {block.element for block, _ in texts if block.element.in_article}
+    else:
+        least_own = LEAST_SHARE * max(own.values())
+        strong = [block.element for block, _ in texts if own[block.path] >= least_own]
+        content = elements_within(holder_of(strong[0], strong[-1]), (block.element for block, _ in texts))
+    return " ".join(text for block, text in texts if block.element in content or smooth[block.path] >= least)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

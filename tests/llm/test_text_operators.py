@@ -196,6 +196,21 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert got[4] == got[5] == got[7] == ""
 
 
+def test_main_text_keeps_lists_tables_and_captions():
+    prose = "A long sentence, with many words; and some marks. " * 10
+    parts = ["Title", prose.strip(), "first item", "second item", "cell", "7", "A caption", prose.strip(), "term", "meaning"]
+    article = ("<h1>{}</h1><p>{}</p><ul><li>{}<li>{}</ul><table><tr><td>{}</td><td>{}</td></tr></table>"
+               "<figure><img src=x><figcaption>{}</figcaption></figure><p>{}</p><dl><dt>{}<dd>{}</dl>").format(*parts)
+    menu = "<div><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>"
+    for holder in ("article", "main", "div", "section"):
+        page = f"<body>{menu}<div><{holder}>{article}</{holder}></div><footer>Imprint</footer></body>"
+        assert html_text.main_text(page) == " ".join(parts), holder
+    one_paragraph = f"<body>{menu}<div><p>{prose}</p><ol><li>only item</ol></div></body>"
+    assert html_text.main_text(one_paragraph) == f"{prose}only item"
+    layout = f"<table><tr><td>{menu}</td><td><p>{prose}</p><ol><li>only item</ol></td></tr></table>"
+    assert html_text.main_text(layout) == f"{prose}only item"
+
+
 def test_remembered_pieces_outlive_a_full_memory(monkeypatch):
     monkeypatch.setattr(token_counts, "MEMORY_PIECES", 2)
     asked = []
