@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,6 +37,11 @@ SURROUNDING_NAMES = set(
     "contentinfo cookie cookies discussion disqus footer form gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice notification popup promo promoted promotion reactions related replies reply respond responses search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split())
+# A name with one of these words tells the state of a page or text, as in has-sidebar and comments-open.
+STATES = set("has no not with without open closed enabled disabled".split())
+# What is marked by these elements or whole names never holds the article, however much text it has.
+NEVER_ARTICLE = set("head nav footer aside".split())
+READERS = set("comment comments commentlist disqus".split())
 ARTICLE = {"article", "main"}
 # Elements that hold a text with its headings, lists and tables, not just one part of it.
 HOLDERS = {"", "html", "body", "div", "section", "form", "td", *ARTICLE}
@@ -56,8 +62,10 @@ class Element:
 
     name: str = ""
     parent: Element | None = None
-    surrounding: bool = False
     in_article: bool = False
+    marked: bool = False  # as surroundings, by its kind or names
+    firmly: bool = False  # so that no amount of text can make it the article
+    by_readers: bool = False  # in what readers wrote
 
 
 @dataclass
@@ -113,10 +121,12 @@ def blocks_of(html: str) -> Iterator[Block]:
             if opened and opened[-1].name in CLOSED_BY_NEXT.get(name, ()):
                 opened.pop()
             parent = opened[-1] if opened else page
-            words = {w for names in NAMES.findall(found[4] or found[7] or "") for w in WORDS.findall("".join(names).lower())}
+            names = {x for values in NAMES.findall(found[4] or found[7] or "") for x in "".join(values).lower().split()}
+            words = {word for x in names if STATES.isdisjoint(own := WORDS.findall(x)) for word in own}
             marks = ({name} & SURROUNDINGS | words & SURROUNDING_NAMES) - ({"header"} if parent.in_article else set())
-            opened.append(Element(name, parent, parent.surrounding or name not in WHOLE_PAGE and bool(marks),
-                                  parent.in_article or name in ARTICLE))
+            readers = name not in WHOLE_PAGE and bool(names & READERS)
+            opened.append(Element(name, parent, parent.in_article or name in ARTICLE, name not in {"html", "body"} and bool(marks),
+                                  name in NEVER_ARTICLE or readers, parent.by_readers or readers))
         block = new_block()
     block.parts.append(html[at:])
     yield block
@@ -147,17 +157,60 @@ def holder_of(first: Element, last: Element) -> Element:
     return next(element for element in lineage(last) if element in around and element.name in HOLDERS)
 
 
+def with_parents(elements: Iterable[Element]) -> list[Element]:
+    """The elements and all that they lie in, each after its parent."""
+    found: dict[Element, None] = {}
+    for element in elements:
+        new = list(takewhile(lambda x: x not in found, lineage(element)))
+        found.update(dict.fromkeys(reversed(new)))
+    return list(found)
+
+
 def elements_within(holder: Element, elements: Iterable[Element]) -> set[Element]:
     """Those of the elements, and of what they lie in, that are the holder or lie in it."""
-    known = {holder: True}
+    within = {holder}
+    for element in with_parents(elements):
+        if element.parent in within:
+            within.add(element)
+    return within
+
+
+def surroundings(texts: list[tuple[Block, str]]) -> set[Element]:
+    """The elements that surround the article: the marked ones and what lies in them.
+
+    A marked element that has more than half of the page's unlinked text wraps the article
+    and does not count, unless an article stands beside it.  ``main`` never counts, nor do
+    unmarked articles in marked elements if they have more text than all that is left
+    without them; comments of readers stay surroundings.
+    """
+    elements = with_parents(block.element for block, _ in texts)
+    prose = dict.fromkeys(elements, 0)
+    for block, text in texts:
+        prose[block.element] += max(0, len(text) - block.linked)
+    for element in reversed(elements[1:]):
+        prose[element.parent] += prose[element]
+
+    # Elements with more than half of the text lie in each other, so each has a place in one row.
+    row = {element: i for i, element in enumerate(x for x in elements if 2 * prose[x] > prose[elements[0]])}
+    mark: dict[Element, Element | None] = {}  # the innermost marked element around each
     for element in elements:
-        passed = []
-        for at in lineage(element):
-            if at in known:
-                break
-            passed.append(at)
-        known.update(dict.fromkeys(passed, known.get(at, False)))
-    return {element for element, within in known.items() if within}
+        mark[element] = element if element.marked and element.name not in ARTICLE else mark.get(element.parent)
+    beside = min((row.get(mark[x], len(row)) if mark[x] else -1 for x in elements
+                  if x.name in ARTICLE and x not in row and prose[x]), default=len(row))
+    wrapping = {element for element, i in row.items() if i <= beside and not element.firmly}
+
+    def found(kept: set[Element]) -> set[Element]:
+        out: set[Element] = set()
+        for element in elements:
+            if element not in kept and (element.parent in out or element.marked and element.name not in ARTICLE and element not in wrapping):
+                out.add(element)
+        return out
+
+    kept = {element for element in elements if element.name == "main" and not element.by_readers}
+    out = found(kept)
+    articles = {x for x in out if x.name == "article" and not x.marked and not x.by_readers}
+    left = sum(max(0, len(text) - block.linked) for block, text in texts if block.element not in out)
+    return found(kept | articles) if sum(prose[x] for x in articles if x.parent not in articles) > left else out
 
 
 def main_text(html: str) -> str:
@@ -171,7 +224,9 @@ def main_text(html: str) -> str:
     headings next to paragraphs do.  What marks itself as surroundings of an article is
     left out everywhere.
     """
-    texts = [(block, text) for block in blocks_of(html) if not block.element.surrounding and (text := block.text)]
+    texts = [(block, text) for block in blocks_of(html) if (text := block.text)]
+    around = surroundings(texts) if texts else set()
+    texts = [(block, text) for block, text in texts if block.element not in around]
     if not texts:
         return ""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])

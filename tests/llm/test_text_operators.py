@@ -211,6 +211,25 @@ def test_main_text_keeps_lists_tables_and_captions():
     assert html_text.main_text(layout) == f"{prose}only item"
 
 
+def test_main_text_survives_marked_wrappers():
+    prose = "A long sentence, with many words; and some marks. " * 5
+    text = f"<h1>Title</h1><p>{prose}</p>"
+    # Invented comments, longer than the article.
+    comments = "<div id=comments><ol>" + f"<li class='comment even'><article class=comment-body><p>{prose * 2}</p></article>" * 3 + "</ol></div>"
+    around = "<nav><a href=x>Home</a></nav>", f"{comments}<aside class=related><article><p>Read this, too.</p></article></aside><footer>Imprint.</footer>"
+    for wrapper in ("form id=aspnetForm", "div class='layout has-sidebar'", "div class='post comments-open'", "div class=page-widget", "div"):
+        for holder in ("article", "main", "article class='post comments-open'"):
+            article = f"<{holder}>{text}</{holder.split()[0]}>"
+            page = f"<body><{wrapper}>{around[0]}{article}{around[1]}</{wrapper.split()[0]}></body>"
+            assert html_text.main_text(page) == f"Title {prose.strip()}", (wrapper, holder)
+        page = f"<body><{wrapper}>{around[0]}<div>{text}</div></{wrapper.split()[0]}><footer>Imprint.</footer></body>"
+        assert html_text.main_text(page) == f"Title {prose.strip()}", wrapper
+    nested = f"<form><div class=page-widget><div class='search-page'>{text}</div></div></form>"
+    assert html_text.main_text(nested) == f"Title {prose.strip()}"
+    short = f"<form><article><p>Short news.</p></article><div class=cookie-notice><p>{prose}</p></div></form><footer>{prose}</footer>"
+    assert html_text.main_text(short) == "Short news."
+
+
 def test_remembered_pieces_outlive_a_full_memory(monkeypatch):
     monkeypatch.setattr(token_counts, "MEMORY_PIECES", 2)
     asked = []
