@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from meridian.llm.frames import carried, ship_package
 
-# Elements whose content is never text of the page; the parser skips them whole.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
+# Elements whose content is never text of the page.  Those in RAW have no tags inside and run to the end of the page without
+# their end tag; title and style may be empty elements of a drawing.  Of the others only closed ones have content.
+RAW = "script|style|title|textarea"
+UNSEEN = set("noscript template svg math iframe object canvas select".split())
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:title|style)(?:\s[^>]*)?/>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
@@ -82,6 +84,27 @@ class Block:
         return " ".join(unescape("".join(self.parts)).split())
 
 
+def seen_markup(html: str) -> Iterator[tuple[re.Match, int]]:
+    """The markup of a page outside unseen elements, each with its end; an unseen element with its end tag is one piece."""
+    markup = list(MARKUP.finditer(html))
+    waiting: dict[str, list[int]] = defaultdict(list)
+    last: dict[int, int] = {}  # place of an unseen element's end tag by that of its start tag
+    for i, found in enumerate(markup):
+        name = (found[3] or found[6] or "").lower()
+        if name not in UNSEEN:
+            continue
+        if not (found[2] or found[5]):
+            if name not in ("svg", "math") or not (found[4] or found[7] or "").endswith("/"):
+                waiting[name].append(i)
+        elif waiting[name]:
+            last[waiting[name].pop()] = i
+    i = 0
+    while i < len(markup):
+        end = last.get(i, i)
+        yield markup[i], markup[end].end()
+        i = end + 1
+
+
 def blocks_of(html: str) -> Iterator[Block]:
     """The blocks of text of a page in order; unclosed and stray tags are taken as browsers take them."""
     page = Element()
@@ -97,18 +120,18 @@ def blocks_of(html: str) -> Iterator[Block]:
                 del opened[i:]
                 return
 
-    for found in MARKUP.finditer(html):
+    for found, end in seen_markup(html):
         if found.start() > at:
             block.parts.append(html[at:found.start()])
             block.linked += links and found.start() - at
-        at = found.end()
+        at = end
         name = (found[3] or found[6] or "").lower()
         ends = found[2] or found[5]
         if name == "a":
             links = 0 if ends else 1
         if name == "br":
             block.parts.append(" ")
-        if not name or name in INLINE or name in VOID and name != "hr":
+        if not name or name in INLINE or name in UNSEEN or name in VOID and name != "hr":
             continue
         yield block
         links = 0

@@ -230,6 +230,18 @@ def test_main_text_survives_marked_wrappers():
     assert html_text.main_text(short) == "Short news."
 
 
+def test_main_text_goes_on_after_empty_and_unclosed_elements():
+    prose = "A long sentence, with many words; and some marks. " * 5
+    for odd in ("<svg width='1' />", "<math/>", "<svg><title/><path d='M0'/></svg>", "<svg>a<svg>b</svg>c</svg>", "<canvas>", "<iframe src=x>",
+                "<svg viewBox='0 0 1 1'>", "<title-bar></title-bar>", "<select-one></select-one>", "<object><object>x</object>y</object>",
+                "<script>'<svg>'</script>", "<style-guide/>"):
+        for after in ("", "<svg>unseen</svg><canvas>unseen</canvas><iframe></iframe>"):
+            page = f"<article><p>{prose}</p>{odd}<p>The rest.</p>{after}<p>The end.</p></article>"
+            assert html_text.main_text(page) == f"{prose}The rest. The end.", (odd, after)
+    for name in ("script", "style", "title", "textarea"):
+        assert html_text.main_text(f"<p>{prose}</p><{name}>unseen<p>unseen</p>") == prose.strip()
+
+
 def test_remembered_pieces_outlive_a_full_memory(monkeypatch):
     monkeypatch.setattr(token_counts, "MEMORY_PIECES", 2)
     asked = []
