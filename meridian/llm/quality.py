@@ -24,6 +24,7 @@ FEATURES = {
     "calls_per_word": ("n_calls", "n_words"),
     "repeat_share": ("n_repeat_words", "n_words"),
     "repeated_lines": ("n_dup_lines", "n_words"),
+    "same_as_before": ("n_same_words", "n_words"),
 }
 THRESHOLDS = 32
 MAX_RULES = 12
@@ -71,8 +72,13 @@ def repeated_words(words: Column, length: int = WINDOW_WORDS) -> Column:
     return F.when(F.size(words) <= length, 0).otherwise(bound(bound(word_hashes, run_hashes), count))
 
 
+def same_words(words: Column) -> Column:
+    """Words that are the same as the word before them, which short runs of one word have many of."""
+    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
+
+
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Counts over every whole text: words, their characters, symbols, capitals, calls, repeated lines and runs.
+    """Counts over every whole text: words, their characters, symbols, capitals, calls, repeated lines, runs and words.
 
     Returns ``row`` (the input row) and the counts as longs.  Null and empty texts have
     no words, and all their counts are 0.
@@ -82,12 +88,12 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # The words of a text are split once and bound to a name for all counts that need them.
     by_word = bound(words_of(text), lambda words: F.struct(
         F.size(words).alias("n_words"), F.char_length(F.array_join(words, "")).alias("word_chars"),
-        repeated_words(words).alias("n_repeat_words")))
+        repeated_words(words).alias("n_repeat_words"), same_words(words).alias("n_same_words")))
     by_line = bound(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
     counted = carried(docs, by_word=by_word, n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")), n_dup_lines=by_line,
                       n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")), n_calls=F.regexp_count(text, F.lit("[!?]")))
     return counted.select("row", *[F.col(name).cast("long").alias(name.split(".")[-1]) for name in (
-        "by_word.n_words", "by_word.word_chars", "n_symbols", "n_dup_lines", "by_word.n_repeat_words", "n_capitals", "n_calls")])
+        "by_word.n_words", "by_word.word_chars", "n_symbols", "n_dup_lines", "by_word.n_repeat_words", "by_word.n_same_words", "n_capitals", "n_calls")])
 
 
 def too_short_or_repetitive() -> Column:
@@ -159,7 +165,8 @@ def learn_rules(measured: DataFrame, labels: DataFrame, min_precision: float = M
     """
     labelled = settled(measured.join(labels.where("id IS NOT NULL AND low IS NOT NULL"), "id").where(~too_short_or_repetitive())
                        .select("id", "low", *[feature(name).alias(name) for name in FEATURES]))
-    quantiles = [i / THRESHOLDS for i in range(THRESHOLDS)]
+    # With the greatest values too, so that a rule can begin where good documents end.
+    quantiles = [i / THRESHOLDS for i in range(THRESHOLDS + 1)]
     found = labelled.groupBy("low").agg(*[F.percentile_approx(name, quantiles, 10_000).alias(name) for name in FEATURES]).collect()
     if len(found) < 2:
         return []
@@ -209,7 +216,8 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     labels and ids teach nothing.  An empty table gives an empty result.
     """
     measured = settled(measure(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")))
-                       .select("row.id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_calls"))
+                       .select("row.id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_same_words", "n_capitals",
+                               "n_calls"))
     known = labels.select(F.col(f"`{label_id}`").alias("id"), (F.col(f"`{quality_col}`") == 0).alias("low"))
     rules = learn_rules(measured, known, min_precision)
     return (measured.withColumn("base_failed", too_short_or_repetitive()).withColumn("rule", first_rule(rules))

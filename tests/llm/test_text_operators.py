@@ -163,6 +163,15 @@ def test_quality_rules_find_what_labels_show(spark, docs, empty):
     assert quality.judge(empty, labels).count() == 0
 
 
+def test_quality_rules_see_short_runs_of_one_word(spark):
+    # Invented documents: every fourth repeats each word a few times, without any repeated run of eight words.
+    made = [(i, " ".join(f"word{i % 10}x{k // 4 if i % 4 == 0 else k}" for k in range(10, 50))) for i in range(400)]
+    labels = spark.createDataFrame([(i, 0 if i % 4 == 0 else 1) for i in range(300)], "doc_id long, quality int")
+    got = _by_id(quality.judge(spark.createDataFrame(made, "doc_id long, text string"), labels), "doc_id")
+    assert {i for i, r in got.items() if not r["kept"]} == {i for i in range(400) if i % 4 == 0}
+    assert (got[0]["n_same_words"], got[0]["n_repeat_words"], got[1]["n_same_words"]) == (29, 0, 0)
+
+
 def test_probabilities_after_any_word_add_up_to_one(spark):
     texts = ["a b a c", "a b b", "c a b", "d", "a b a b a b a b a b a b a b", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
