@@ -110,11 +110,11 @@ def score_texts(docs: DataFrame, model_path: str, held_out: Column, id_col: str
     weight of the word before and the probability of the word alone, down to the share of
     unknown words.  ``model_path`` is a new folder for the model's tables.
 
-    Returns one row per id: ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens
+    Returns one row per document: the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (single words with one added to each
     count) and ``score`` (log10 of the probability of the whole text).  Null and empty
-    texts are one end.  Rows that repeat an id are scored together.  An empty table gives
-    an empty result, and without training documents every token is unknown with
+    texts are one end.  Rows that repeat an id, null among them, are scored one by one.  An
+    empty table gives an empty result, and without training documents every token is unknown with
     probability 1.
     """
     ship_package(docs.sparkSession)
@@ -124,22 +124,27 @@ def score_texts(docs: DataFrame, model_path: str, held_out: Column, id_col: str
             found = [word_pairs(text) for text in batch["text"]]
             sizes = [len(n) for _, _, n in found]
             before, word, n = (np.concatenate(side) for side in zip(*found))
-            yield pd.DataFrame({"key": np.repeat(batch["key"].to_numpy(), sizes), "held_out": np.repeat(batch["held_out"].to_numpy(), sizes),
+            yield pd.DataFrame({**{name: np.repeat(batch[name].to_numpy(), sizes) for name in ("key", "digest", "held_out")},
                                 "before": before, "word": word, "n": n})
 
     # Ids travel as text, which keeps nulls apart and large numbers exact.
-    pairs = (docs.select(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("")).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-             .mapInPandas(split, "key string, held_out boolean, before long, word long, n long"))
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    pairs = (docs.select(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("")).alias("key"), F.xxhash64(text).alias("digest"),
+                         F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"))
+             .mapInPandas(split, "key string, digest long, held_out boolean, before long, word long, n long"))
     model = train(pairs.where("NOT held_out").select("before", "word", "n"), model_path)
     words = model.table(docs, "words").select("word", F.col("n").alias("seen"), F.log10("p").alias("log_word"))
     log_p = F.coalesce("log_p", F.coalesce("log_weight", F.lit(0.0)) + F.coalesce("log_word", F.lit(model.log_unknown)))
     base = F.log10((F.coalesce("seen", F.lit(0)) + 1) / (model.tokens + model.words + 1))
     scored = (pairs.join(model.table(docs, "pairs"), ["before", "word"], "left").join(words, "word", "left")
               .join(model.table(docs, "weights").select("before", "log_weight"), "before", "left")
-              .groupBy("key", "held_out").agg(
+              .groupBy("key", "digest", "held_out").agg(
+                  F.sum(F.when(F.col("word") == END, F.col("n"))).alias("copies"),
                   F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-                  F.lit(model.tokens).cast("long").alias("train_tokens"), F.sum(F.col("n") * base).alias("base_score"),
-                  F.sum(F.col("n") * log_p).alias("score")))
-    return scored.select(F.nullif("key", F.lit("")).cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "n_tokens",
-                         "n_known", "train_tokens", "base_score", "score")
+                  F.sum(F.col("n") * base).alias("base_score"), F.sum(F.col("n") * log_p).alias("score")))
+    # Each document has one end, so the ends of a group tell how many equal documents it holds.
+    one = {name: (F.col(name) / F.col("copies")).cast(kind).alias(name) for name, kind in
+           (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))}
+    return (scored.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select(F.nullif("key", F.lit("")).cast(docs.schema[id_col].dataType).alias(id_col), "held_out", one["n_tokens"],
+                    one["n_known"], F.lit(model.tokens).cast("long").alias("train_tokens"), one["base_score"], one["score"]))

@@ -190,6 +190,13 @@ def test_probabilities_after_any_word_add_up_to_one(spark):
     assert language_model.score_texts(docs.where("false"), run_folder(spark, "model"), F.lit(False)).count() == 0
 
 
+def test_every_document_has_its_own_score(spark):
+    texts = [(1, "a b a c"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c"), (None, None), (None, ""), (2, "a b")]
+    got = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), run_folder(spark, "model"), F.lit(False)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in got) == [(0, 1), (0, 1), (0, 2), (0, 2), (0, 3), (1, 3), (1, 5), (2, 3)]
+    assert len({round(r["score"], 9) for r in got if r["n_tokens"] == 3}) == 1
+
+
 def test_main_text_leaves_out_what_surrounds_an_article(spark):
     prose = [f"Sentence {i}, with enough words in it to be prose; and more." for i in range(4)]
     body = "".join(f"<p>{p}</p>" for p in prose)
