@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import byte_bpe, html_text, language_model, lines, packing, passages, quality, simhash, token_counts, vectors
+from meridian.llm import byte_bpe, html_text, language_model, lines, packing, passages, quality, simhash, token_counts, vectors, warc
 from meridian.llm.frames import run_folder
 from meridian.sources.tables import read_table
 
@@ -90,3 +90,21 @@ def text_scores(spark: SparkSession, data_dir: str, model_path: str | None = Non
     """Log probability of every document under a backoff model trained on about six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(_documents(spark, data_dir), model_path or run_folder(spark, "language-model"), held_out)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Write all web pages to archives, and list what these hold as read back and checked.
+
+    Without an archive path, archives go to a new folder in the shared folder.  A damaged
+    record fails the job.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    stored = warc.read_archives(spark, warc.write_archives(pages, archive_path or run_folder(spark, "archives")), payloads=False)
+
+    def page(record_id: str) -> Column:
+        return F.nullif(F.regexp_extract(record_id, r"^<urn:record:(-?\d+)>$", 1), F.lit("")).cast("long")
+
+    sound = stored.withColumn("record_type", F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(
+        F.raise_error(F.concat_ws(" ", "archive", "position", "problem"))))
+    return sound.where("record_type != 'warcinfo'").select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                                          page("refers_to").alias("refers_to"))
