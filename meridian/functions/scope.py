@@ -30,23 +30,20 @@ class Scope:
     country: str | None = None
     path: tuple = field(default_factory=tuple)  # drill path: ((dimension, value), ...)
 
-    def predicate(self, with_path: bool = True) -> Column:
+    def predicate(self) -> Column:
         pred = F.lit(True)
         for dim in DIMENSIONS:
             value = getattr(self, dim)
             if value is not None:
                 pred = pred & (F.col(dim) == F.lit(value))
-        if with_path:
-            for dim, value in self.path:
-                if dim not in DIMENSIONS:
-                    raise ValueError(f"unknown drill dimension {dim!r}")
-                pred = pred & (F.col(dim) == F.lit(value))
+        for dim, value in self.path:
+            if dim not in DIMENSIONS:
+                raise ValueError(f"unknown drill dimension {dim!r}")
+            pred = pred & (F.col(dim) == F.lit(value))
         return pred
 
-    def apply(self, df: DataFrame, with_path: bool = True) -> DataFrame:
-        if self.channel is None and self.device is None and self.country is None and (not with_path or not self.path):
-            return df
-        return df.where(self.predicate(with_path))
+    def apply(self, df: DataFrame) -> DataFrame:
+        return df if self == Scope() else df.where(self.predicate())
 
 
 def make_scope(channel=None, device=None, country=None, path=None) -> Scope:

@@ -34,9 +34,9 @@ def daily_values(sessions: DataFrame, products: DataFrame, window: Window, page:
                  scope: Scope = Scope()) -> DataFrame:
     """Per day with activity: the page's trend metric (not densified)."""
     if page == "products":
-        rows = _current(scope.apply(products, with_path=False), window)
+        rows = _current(scope.apply(products), window)
         return rows.groupBy(F.to_date("event_date").alias("event_date")).agg(F.sum("revenue").alias("value"))
-    rows = _current(scope.apply(sessions, with_path=False), window).withColumn("event_date", F.to_date("event_date"))
+    rows = _current(scope.apply(sessions), window).withColumn("event_date", F.to_date("event_date"))
     if page == "executive":
         metric = F.count_distinct("user_id")
     elif page in ("funnel", "acquisition"):
@@ -70,7 +70,7 @@ def _user_days(rows: DataFrame, *keys) -> DataFrame:
 
 def trend_retention(sessions: DataFrame, window: Window, scope: Scope = Scope()) -> DataFrame:
     """Per day of the current window: active users who are active on more than one day of it."""
-    ud = _user_days(_current(scope.apply(sessions, with_path=False), window))
+    ud = _user_days(_current(scope.apply(sessions), window))
     # one row per (user, day): a busy user holds at most one row per day of the window
     qualified = ud.withColumn("days", F.count(F.lit(1)).over(SW.partitionBy("user_id"))).where(F.col("days") > 1)
     daily = qualified.groupBy("event_date").agg(F.count(F.lit(1)).alias("value"))
@@ -112,7 +112,7 @@ def breakdown_retention(sessions: DataFrame, window: Window, scope: Scope = Scop
 
 def breakdown_products(products: DataFrame, window: Window, scope: Scope = Scope()) -> DataFrame:
     """Current-versus-previous item revenue by product type."""
-    rows = tag_windows(scope.apply(products, with_path=False), window)
+    rows = tag_windows(scope.apply(products), window)
     return _match_windows(rows.groupBy("window", "product_type").agg(F.round(F.sum("revenue")).alias("value")), "product_type")
 
 
@@ -181,7 +181,7 @@ def detail_retention(sessions: DataFrame, window: Window, scope: Scope = Scope()
 
 def detail_products_top(products: DataFrame, window: Window, scope: Scope = Scope(), top: int = 20) -> DataFrame:
     """Products with the highest item revenue in the current window (top-k report)."""
-    rows = _current(scope.apply(products, with_path=False), window)
+    rows = _current(scope.apply(products), window)
     agg = rows.groupBy(F.col("item_name").alias("product"), F.col("product_type").alias("category")).agg(
         F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
         F.sum("orders").alias("product_order_occurrences"))
@@ -201,7 +201,8 @@ def result_context(breakdown: DataFrame, kpi_current: DataFrame, window: Window,
     return one.select(
         F.coalesce("top_name", F.lit("N/A")).alias("top_driver"),
         F.when(total == 0, F.lit(0.0)).otherwise(F.col("top_value").cast("double") / total).alias("top_share"),
-        total.alias("breakdown_total"), zero_if_null("previous_total").alias("previous_breakdown_total"),
+        total.alias("breakdown_total"),
+        zero_if_null(F.when(F.lit(bool(window.comparison_available)), F.col("previous_total"))).alias("previous_breakdown_total"),
         F.lit(dim).alias("dimension"), F.lit(can_drill(page, scope.path)).alias("can_drill"),
         F.col("rows").cast("bigint").alias("rows"),
         F.lit(bool(window.comparison_available)).alias("comparison_available"),

@@ -37,14 +37,15 @@ SELECT w.window_name, coalesce(mart_rows, 0) AS mart_rows, coalesce(users, 0) AS
 FROM w LEFT JOIN s USING (window_name) LEFT JOIN p USING (window_name)
 """
 
+# The second distinct segment of a user is what makes them overlap.
 SEGMENT_OVERLAP_SQL = AUDIT_WINDOWS_SQL + """,
-r AS (SELECT w.window_name, p.* FROM published_sessions p JOIN w ON p.event_date BETWEEN w.s AND w.e),
-m AS (SELECT window_name, 'channel' AS dimension, user_id, count(DISTINCT channel) AS k FROM r GROUP BY 1, 3
-      UNION ALL SELECT window_name, 'device', user_id, count(DISTINCT device) FROM r GROUP BY 1, 3
-      UNION ALL SELECT window_name, 'country', user_id, count(DISTINCT country) FROM r GROUP BY 1, 3)
-SELECT window_name, dimension, count(*) AS users, sum(k) AS summed_segment_users,
-  count(*) FILTER (WHERE k > 1) AS multi_segment_users, sum(k) - count(*) AS excess_memberships
-FROM m GROUP BY window_name, dimension
+placed AS (SELECT DISTINCT window_name, dimension, user_id, segment
+  FROM (UNPIVOT INCLUDE NULLS (SELECT event_date, user_id, channel, device, country FROM published_sessions)
+        ON channel, device, country INTO NAME dimension VALUE segment) JOIN w ON event_date BETWEEN w.s AND w.e),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY window_name, dimension, user_id ORDER BY segment NULLS LAST) AS nth FROM placed)
+SELECT window_name, dimension, sum((nth = 1)::INT) AS users, count(segment) AS summed_segment_users,
+  sum((nth = 2 AND segment IS NOT NULL)::INT) AS multi_segment_users, count(segment) - sum((nth = 1)::INT) AS excess_memberships
+FROM numbered GROUP BY ALL
 """
 
 GRAIN_DUPLICATES_SQL = """
@@ -56,16 +57,16 @@ SELECT 'sessions' AS mart, count(*) AS duplicate_groups, coalesce(sum(n - 1), 0)
 UNION ALL SELECT 'products', count(*), coalesce(sum(n - 1), 0) FROM p
 """
 
+# Each session key with the lists of its rows' days, segments and revenue.
 SPLIT_SESSIONS_SQL = """
-WITH g AS (SELECT user_id, session_id, count(*) AS n, count(DISTINCT event_date) AS dates,
-  count(DISTINCT (channel, device, country)) AS dims, min(revenue) AS lo, max(revenue) AS hi, sum(revenue) AS total
+WITH keyed AS (SELECT list(event_date) AS days, list({'c': channel, 'd': device, 'l': country}) AS segments, list(revenue) AS amounts
   FROM published_sessions GROUP BY user_id, session_id)
-SELECT count(*) AS session_keys, count(*) FILTER (WHERE n > 1) AS split_keys, coalesce(sum(n - 1), 0) AS extra_rows,
-  count(*) FILTER (WHERE dates > 1) AS multi_day_keys, count(*) FILTER (WHERE dims > 1) AS multi_dimension_keys,
-  count(*) FILTER (WHERE n > 1 AND hi <> 0) AS revenue_bearing_split_keys,
-  count(*) FILTER (WHERE lo <> hi) AS nonconstant_revenue_keys, sum(total) AS stored_revenue,
-  sum(hi) AS revenue_once_per_key, sum(total - hi) AS repeated_revenue_excess
-FROM g
+SELECT count(*) AS session_keys, coalesce(sum((len(days) > 1)::INT), 0) AS split_keys, coalesce(sum(len(days) - 1), 0) AS extra_rows,
+  coalesce(sum((list_unique(days) > 1)::INT), 0) AS multi_day_keys, coalesce(sum((list_unique(segments) > 1)::INT), 0) AS multi_dimension_keys,
+  coalesce(sum((len(days) > 1 AND list_max(amounts) != 0)::INT), 0) AS revenue_bearing_split_keys,
+  coalesce(sum((list_unique(amounts) > 1)::INT), 0) AS nonconstant_revenue_keys, sum(list_sum(amounts)) AS stored_revenue,
+  sum(list_max(amounts)) AS revenue_once_per_key, sum(list_sum(amounts)) - sum(list_max(amounts)) AS repeated_revenue_excess
+FROM keyed
 """
 
 IDENTITY_NULLS_SQL = """

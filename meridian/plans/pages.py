@@ -120,7 +120,7 @@ t AS (SELECT coalesce(sum(value), 0) AS total, coalesce(sum(previous), 0) AS pto
 ev AS (SELECT coalesce(sum(events), 0) AS rows_ FROM published_sessions, w WHERE event_date BETWEEN cs AND ce)
 SELECT coalesce((SELECT coalesce(name, 'Unknown') FROM top), 'N/A') AS top_driver,
   CASE WHEN total = 0 THEN 0.0 ELSE (SELECT value FROM top) / total END AS top_share,
-  total AS breakdown_total, ptotal AS previous_breakdown_total, 'channel' AS dimension, true AS can_drill,
+  total AS breakdown_total, CASE WHEN avail THEN ptotal ELSE 0 END AS previous_breakdown_total, 'channel' AS dimension, true AS can_drill,
   rows_ AS "rows", avail AS comparison_available, cs AS current_start, ce AS current_end,
   ps AS previous_start, pe AS previous_end
 FROM t, ev, w

@@ -80,11 +80,6 @@ def with_partition(df: DataFrame, part: str) -> DataFrame:
     return df.withColumn(MONTH, month_of()) if part == MONTH else df
 
 
-def touched(written: DataFrame, part: str) -> list:
-    """Distinct partition values of a batch's written state (a handful, read from folder names)."""
-    return sorted(r[0] for r in written.select(part).distinct().collect() if r[0] is not None)
-
-
 def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")

@@ -2,44 +2,30 @@
 
 Both marts hold distinct counts, which cannot be merged from old aggregates.
 Each micro-batch therefore (1) writes its compact contribution -- per-day or
-per-group partial sums plus the distinct keys it saw -- to a state folder under
-its own batch id, and (2) recomputes only the months the batch touched from that
-state and replaces those partitions of the mart (dynamic partition
-overwrite).  Both steps are idempotent, so a batch replayed after a failure
-overwrites its own contribution instead of counting twice; late rows simply
-touch an older partition, which is recomputed whole.  Partitions are days by
+per-group partial sums plus the distinct keys it saw -- to a state folder as a
+run of its own (``streaming.runs`` merges runs by levels), and (2) recomputes only
+the partitions the batch touched from that state and replaces them in the mart
+(dynamic partition overwrite).  Both steps are idempotent, so a batch replayed
+after a failure overwrites its own contribution instead of counting twice; late
+rows simply touch an older partition, which is recomputed whole.  Partitions are days by
 default -- late rows reach back only a few days, so a batch recomputes a few
 days of state -- or months for small marts (``granularity="month"``).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.columns import MONEY_SUM, flag, is_true, money, unknown
 from meridian.operators.marts import SESSION_GRAIN
-from meridian.streaming.common import file_stream, overwrite_partitions, partition_column, run_until_caught_up, \
-    touched, with_partition
+from meridian.streaming.common import file_stream, overwrite_partitions, partition_column, run_until_caught_up, with_partition
+from meridian.streaming.runs import Runs
 
 DAILY_COLUMNS = ("event_date", "events", "active_users", "sessions", "purchases")
 SESSION_MART_COLUMNS = SESSION_GRAIN + ("events", "purchased", "purchases", "revenue")
 
 
-def _write_state(batch: DataFrame, state_path: str, batch_id: int, part: str) -> DataFrame:
-    """Write a batch's contribution under its own batch id (a replay overwrites it) and read it back."""
-    path = os.path.join(state_path, f"batch_id={batch_id}")
-    with_partition(batch, part).write.mode("overwrite").option("compression", "zstd").partitionBy(part).parquet(path)
-    return batch.sparkSession.read.parquet(path)
-
-
-def _state(spark: SparkSession, state_path: str, values, part: str) -> DataFrame:
-    """Contributions of every batch for the given partitions (pruned by partition folder)."""
-    return spark.read.parquet(state_path).where(F.col(part).isin(*values))
-
-
 def daily_contribution(rows: DataFrame) -> DataFrame:
     """Per day of a batch: event count and the distinct users, session ids and purchase ids seen."""
     d = F.to_date("event_date")
@@ -54,6 +40,11 @@ def daily_contribution(rows: DataFrame) -> DataFrame:
     return exploded.groupBy("event_date", "kind", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
+def merged_daily_state(state: DataFrame) -> DataFrame:
+    """Contributions of several batches with each key of a day once."""
+    return state.groupBy("event_date", "kind", "key").agg(F.sum("n").alias("n"))
+
+
 def daily_from_state(state: DataFrame) -> DataFrame:
     """Daily table rows recomputed from the contributions of all batches so far."""
     return state.groupBy("event_date").agg(
@@ -69,12 +60,13 @@ def upsert_daily_mart(spark: SparkSession, source_path: str, table_path: str, st
     """Consume event-fact files as a stream and keep the daily table current; return the table."""
     schema = spark.read.parquet(source_path).schema
     part = partition_column(granularity)
+    runs = Runs(spark, state_path, part, merged_daily_state)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        written = _write_state(daily_contribution(batch), state_path, batch_id, part)
-        values = touched(written, part)
+        seen = daily_contribution(batch)
+        values = runs.add(batch_id, seen)
         if values:
-            fresh = daily_from_state(_state(spark, state_path, values, part))
+            fresh = daily_from_state(runs.rows_of(values, batch_id + 1, with_partition(seen, part).schema))
             overwrite_partitions(with_partition(fresh, part), table_path, part)
 
     writer = (file_stream(spark, source_path, schema, max_files_per_trigger).writeStream.foreachBatch(merge)
@@ -102,6 +94,12 @@ def session_contribution(events: DataFrame, items: DataFrame) -> DataFrame:
     return ev.unionByName(it)
 
 
+def merged_session_state(state: DataFrame) -> DataFrame:
+    """Contributions of several batches with each purchase id of a group, and its revenue, once."""
+    return state.groupBy(*SESSION_GRAIN, "kind", "tx").agg(F.sum("n").alias("n"), F.max("p").alias("p"),
+                                                           F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+
+
 def session_mart_from_state(state: DataFrame) -> DataFrame:
     """Session mart groups recomputed from all contributions (same rules as the batch build)."""
     ev = state.where(F.col("kind") == "event").groupBy(*SESSION_GRAIN).agg(
@@ -118,6 +116,7 @@ def stream_session_mart(spark: SparkSession, events_path: str, items_path: str,
                         timeout_s: float | None = None, granularity: str = "day") -> DataFrame:
     """Maintain the session mart from event and item fact files read as streams; return the mart."""
     part = partition_column(granularity)
+    runs = Runs(spark, state_path, part, merged_session_state)
     ev_schema = spark.read.parquet(events_path).schema
     it_schema = spark.read.parquet(items_path).schema
     ev = file_stream(spark, events_path, ev_schema, max_files_per_trigger)
@@ -129,10 +128,10 @@ def stream_session_mart(spark: SparkSession, events_path: str, items_path: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         events = batch.where(F.col("_fact") == "event")
         items = batch.where(F.col("_fact") == "item")
-        written = _write_state(session_contribution(events, items), state_path, batch_id, part)
-        values = touched(written, part)
+        seen = session_contribution(events, items)
+        values = runs.add(batch_id, seen)
         if values:
-            fresh = session_mart_from_state(_state(spark, state_path, values, part))
+            fresh = session_mart_from_state(runs.rows_of(values, batch_id + 1, with_partition(seen, part).schema))
             overwrite_partitions(with_partition(fresh, part), table_path, part)
 
     writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location)

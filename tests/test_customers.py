@@ -129,3 +129,28 @@ def test_a_failed_check_leaves_the_release_in_use(spark, sf01, monkeypatch):
     with pytest.raises(RuntimeError, match="growth_products: grain"):
         releases.refresh_marts(spark, sf01, folder)
     assert json.load(open(f"{folder}/{releases.CURRENT_FILE}")) == current
+
+
+def parts_of(spark, folder, **options):
+    """A page's answer as {(part, row, field): value}."""
+    return {(r["part"], r["ord"], r["field"]): r["value"] if r["text"] is None else r["text"] for r in pages.page_result(spark, folder, **options).collect()}
+
+
+@pytest.mark.parametrize("page", ["executive", "funnel", "acquisition", "products", "retention", "trust"])
+def test_a_drill_path_filters_every_part_as_scope_does(spark, sf01, page):
+    drilled, scoped = parts_of(spark, sf01, page=page, path=[("channel", "organic")]), parts_of(spark, sf01, page=page, channel="organic")
+    whole = parts_of(spark, sf01, page=page)
+    for part in ("metrics", "trend") + (("breakdown", "detail") if page == "products" else ()):
+        own = {k: v for k, v in drilled.items() if k[0] == part}
+        assert own == {k: v for k, v in scoped.items() if k[0] == part} != {k: v for k, v in whole.items() if k[0] == part}
+
+
+def test_previous_total_needs_a_whole_previous_window(spark, sf01):
+    partial, full = pages.result_context(spark, sf01, period="64").first(), pages.result_context(spark, sf01, period="30").first()
+    assert not partial["comparison_available"] and partial["previous_breakdown_total"] == 0 and full["previous_breakdown_total"] > 0
+
+
+def test_csv_keeps_unusual_line_breaks(spark):
+    from meridian.sources.sinks import json_quoted_csv_lines
+    rows = spark.createDataFrame([("a\u0085b c",)], "name string")  # made-up text
+    assert json.loads(json_quoted_csv_lines(rows).first()[0]) == "a\u0085b c"
