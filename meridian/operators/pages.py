@@ -77,7 +77,7 @@ def trend_retention(sessions: DataFrame, window: Window, scope: Scope = Scope())
     return densify(daily, window, "bigint")
 
 
-def _match_windows(agg: DataFrame, name: str) -> DataFrame:
+def match_windows(agg: DataFrame, name: str) -> DataFrame:
     """Full outer join of current and previous values by name (null names never match)."""
     cur = agg.where(F.col("window") == "current").select(F.col(name).alias("c_name"), F.col("value").alias("c_value"))
     prev = agg.where(F.col("window") == "previous").select(F.col(name).alias("p_name"), F.col("value").alias("p_value"))
@@ -99,7 +99,7 @@ def breakdown_segments(sessions: DataFrame, window: Window, page: str = "executi
         metric = F.sum("events")
     else:
         raise ValueError(f"no segment breakdown for page {page!r}")
-    return _match_windows(rows.groupBy("window", dim).agg(metric.alias("value")), dim)
+    return match_windows(rows.groupBy("window", dim).agg(metric.alias("value")), dim)
 
 
 def breakdown_retention(sessions: DataFrame, window: Window, scope: Scope = Scope()) -> DataFrame:
@@ -107,13 +107,13 @@ def breakdown_retention(sessions: DataFrame, window: Window, scope: Scope = Scop
     dim = next_dimension("retention", scope.path)
     ud = _user_days(tag_windows(scope.apply(sessions), window), "window", dim)
     multi = ud.groupBy("window", dim, "user_id").agg(F.count(F.lit(1)).alias("days")).where(F.col("days") > 1)
-    return _match_windows(multi.groupBy("window", dim).agg(F.count(F.lit(1)).alias("value")), dim)
+    return match_windows(multi.groupBy("window", dim).agg(F.count(F.lit(1)).alias("value")), dim)
 
 
 def breakdown_products(products: DataFrame, window: Window, scope: Scope = Scope()) -> DataFrame:
     """Current-versus-previous item revenue by product type."""
     rows = tag_windows(scope.apply(products), window)
-    return _match_windows(rows.groupBy("window", "product_type").agg(F.round(F.sum("revenue")).alias("value")), "product_type")
+    return match_windows(rows.groupBy("window", "product_type").agg(F.round(F.sum("revenue")).alias("value")), "product_type")
 
 
 def breakdown_shares(breakdown: DataFrame, window: Window, top: int = 8) -> DataFrame:

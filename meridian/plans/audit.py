@@ -40,8 +40,8 @@ FROM w LEFT JOIN s USING (window_name) LEFT JOIN p USING (window_name)
 # The second distinct segment of a user is what makes them overlap.
 SEGMENT_OVERLAP_SQL = AUDIT_WINDOWS_SQL + """,
 placed AS (SELECT DISTINCT window_name, dimension, user_id, segment
-  FROM (UNPIVOT INCLUDE NULLS (SELECT event_date, user_id, channel, device, country FROM published_sessions)
-        ON channel, device, country INTO NAME dimension VALUE segment) JOIN w ON event_date BETWEEN w.s AND w.e),
+  FROM (SELECT event_date, user_id, channel, device, country FROM published_sessions)
+       UNPIVOT INCLUDE NULLS (segment FOR dimension IN (channel, device, country)) JOIN w ON event_date BETWEEN w.s AND w.e),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY window_name, dimension, user_id ORDER BY segment NULLS LAST) AS nth FROM placed)
 SELECT window_name, dimension, sum((nth = 1)::INT) AS users, count(segment) AS summed_segment_users,
   sum((nth = 2 AND segment IS NOT NULL)::INT) AS multi_segment_users, count(segment) - sum((nth = 1)::INT) AS excess_memberships

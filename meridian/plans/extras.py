@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.operators import extras, pages, payload
+from meridian.operators import extras, pages
+from meridian.plans import build
 from meridian.plans.context import Job, scope_of
 from meridian.plans.pages import WINDOWS_30_SQL
 from meridian.session import run_folder
@@ -107,9 +108,5 @@ def export_detail_csv(spark: SparkSession, data_dir: str, page="executive", peri
 
 
 def dashboard_payload(spark: SparkSession, data_dir: str, out_path=None) -> DataFrame:
-    """The six-page static dashboard document from the facts; given ``out_path`` written as JSON."""
-    t = Tables(spark, data_dir)
-    doc = payload.dashboard_payload(t.events, t.items)
-    if out_path:
-        sinks.write_json_lines(doc, out_path)
-    return doc
+    """The six-page static dashboard document from the facts, checked and written as JSON to ``out_path`` or a new folder."""
+    return build.write_dashboard(Tables(spark, data_dir), out_path or run_folder(spark, "dashboard"))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.frames import stored
 from meridian.functions.windows import resolve_bounds
 from meridian.operators import audit, gates
 from meridian.plans import build
@@ -209,8 +210,8 @@ def audit_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None
 def audit_evidence(spark: SparkSession, data_dir: str, evidence_path: str | None = None) -> DataFrame:
     """Run the whole audit as one evidence document: (section, payload) with one JSON row per result row.
 
-    Rows are serialised to JSON on the executors.  Given ``evidence_path`` the
-    document is also written there as JSON lines.
+    Rows are serialised to JSON on the executors.  The document is written as JSON lines to
+    ``evidence_path`` or a new folder below the shared checkpoint folder.
     """
     job = Job(spark, data_dir)
     t, hi = job.t, job.bounds.hi
@@ -245,6 +246,6 @@ def audit_evidence(spark: SparkSession, data_dir: str, evidence_path: str | None
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    if evidence_path:
-        sinks.write_json_lines(out, evidence_path)
-    return out
+    evidence = stored(out, "audit-rows")
+    sinks.write_json_lines(evidence, evidence_path or run_folder(spark, "audit-evidence"))
+    return evidence

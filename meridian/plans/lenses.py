@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from meridian.functions.scope import PAGES
 from meridian.operators import history, lenses, metrics, pages
+from meridian.operators.page_summary import PageSummary
 from meridian.plans.context import Job, scope_of
-from meridian.plans.pages import WINDOWS_30_SQL, page_breakdown, page_detail, page_trend
+from meridian.plans.pages import WINDOWS_30_SQL, page_breakdown
 from meridian.functions.frames import with_row
 
 TREND_PAGES = ("executive", "funnel", "acquisition", "products", "trust")
@@ -250,15 +251,9 @@ def finding_facts(spark: SparkSession, data_dir: str, period="30") -> DataFrame:
     """Facts behind each page's headline: top driver and share, rates, events, days and stage leak."""
     job = Job(spark, data_dir)
     w = job.window(period)
-    kpi = _kpi(job, period).drop("window")
-    frames = []
-    for page in PAGES:
-        bd = page_breakdown(job, page, period, scope_of())
-        ctx = pages.result_context(bd, kpi, w, page, scope_of())
-        frames.append(ctx.select(F.lit(page).alias("page"), "top_driver", "top_share"))
-    tops = frames[0]
-    for f in frames[1:]:
-        tops = tops.unionByName(f)
+    summary = PageSummary.of(job.t.sessions, job.t.products, w)
+    kpi = summary.kpis()
+    tops = _all_pages(lambda page: pages.result_context(summary.breakdown(page), kpi, w, page).select("top_driver", "top_share"), "page")
     gap = lenses.stage_gap(history.journey_reach(job.t.events)).select(
         F.lit("funnel").alias("page"), F.col("from_stage").alias("leak_from"), F.col("to_stage").alias("leak_to"))
     rates = kpi.select(F.when(F.col("users") == 0, F.lit(0.0)).otherwise(F.col("purchasers") / F.col("users"))
@@ -270,35 +265,33 @@ def finding_facts(spark: SparkSession, data_dir: str, period="30") -> DataFrame:
                       "leak_to")
 
 
+def _all_pages(part, column: str) -> DataFrame:
+    """A part of every page, with the page in ``column``."""
+    return reduce(lambda a, b: a.unionByName(b), [part(page).withColumn(column, F.lit(page)) for page in PAGES])
+
+
 def page_lenses(spark: SparkSession, data_dir: str, period="30", channel=None, device=None, country=None, uplift=10,
                 min_users=100, min_purchasers=5) -> DataFrame:
     """Per page and scope: stability, main change, concentration, best segment of the page's own dimension and what-if gain."""
-    job, scope = Job(spark, data_dir), scope_of(channel, device, country)
+    job = Job(spark, data_dir)
     w = job.window(period)
-
-    def all_pages(part, column):
-        frames = [part(job, page, period, scope).withColumn(column, F.lit(page)) for page in PAGES]
-        return reduce(lambda a, b: a.unionByName(b), frames)
-
-    kpi, product_kpi = _kpi(job, period, scope), metrics.product_kpis(job.t.products, w, scope, ("current",))
-    breakdowns = all_pages(page_breakdown, "source")
-    stats = lenses.trend_stats(all_pages(lambda *a: page_trend(*a).withColumn("value", F.col("value").cast("double")), "page"), PAGES)
+    summary = PageSummary.of(job.t.sessions, job.t.products, w, scope_of(channel, device, country))
+    breakdowns = _all_pages(summary.breakdown, "source")
+    stats = lenses.trend_stats(_all_pages(summary.trend, "page"), PAGES)
     driver = lenses.change_drivers(breakdowns, w.comparison_available, 1).select(
         F.col("source").alias("page"), F.col("name").alias("driver"), F.col("change").alias("driver_change"))
-    leaders = lenses.concentration(breakdowns, product_kpi.select(F.lit("products").alias("source"), F.col("product_revenue").alias("D")),
+    leaders = lenses.concentration(breakdowns, summary.product_revenue().select(F.lit("products").alias("source"), F.col("product_revenue").alias("D")),
                                    PAGES).select(F.col("source").alias("page"), "leader", "leader_value", "top3_share")
-    returns = page_detail(job, "retention", period, scope)
-    gaps = [lenses.segment_gap(lenses.rank_segments(page_detail(job, page, period, scope), returns, min_users, min_purchasers))
-            .where(F.col("kind") == kind).select(F.lit(shown).alias("page"), "best", "best_rate", "gap_pp")
-            for page, kind, shown in (("funnel", "conversion", "funnel"), ("acquisition", "conversion", "acquisition"),
-                                      ("acquisition", "return", "retention"))]
+    gaps = [lenses.segment_gap(lenses.rank_segments(summary.rates(page), summary.rates(page), min_users, min_purchasers))
+            .where(F.col("kind") == kind).select(F.lit(page).alias("page"), "best", "best_rate", "gap_pp")
+            for page, kind in (("funnel", "conversion"), ("acquisition", "conversion"), ("retention", "return"))]
     share = F.lit(float(uplift)) / 100
     of = F.col("page")
     gain = (F.when(of.isin("executive", "funnel"), lenses.capped("purchasers", "users", F.lit(uplift))["incremental"])
             .when(of == "retention", lenses.capped("returning_users", "users", F.lit(uplift))["incremental"])
             .when(of == "acquisition", F.col("purchasers") * share)
             .when(of == "products", F.coalesce("leader_value", F.lit(0)) * share))
-    out = (with_row(stats.select("page", "mean", "cv", "change"), kpi.select("users", "purchasers", "returning_users"))
+    out = (with_row(stats.select("page", "mean", "cv", "change"), summary.kpis().select("users", "purchasers", "returning_users"))
            .join(driver, "page", "left").join(leaders, "page", "left").join(reduce(lambda a, b: a.unionByName(b), gaps), "page", "left"))
     return out.select("page", "mean", "cv", "change", "driver", "driver_change", "leader", "top3_share", "best", "best_rate", "gap_pp",
                       gain.alias("gain"))

@@ -33,3 +33,14 @@ def test_scope_filter_is_pushed_and_columns_are_pruned(spark, sf01):
     assert "EqualTo(channel,organic)" in plan
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("country" not in s and "device" not in s for s in schemas)
+
+
+def test_all_pages_share_one_scan_of_each_mart(spark, sf01):
+    from meridian.operators.page_summary import product_summary, session_summary
+    from meridian.plans import lenses
+    from meridian.plans.context import Job
+    job = Job(spark, sf01)
+    for summary in (session_summary(job.t.sessions, job.window("30")), product_summary(job.t.products, job.window("30"))):
+        assert plan_text(summary).count("FileScan parquet") == 1
+    for jobs in (lenses.finding_facts, lenses.page_lenses):
+        assert "published_" not in plan_text(jobs(spark, sf01))

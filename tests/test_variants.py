@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.plans import kpis, pages
 
@@ -160,3 +161,20 @@ def test_scope_matching_nothing_is_empty_everywhere(spark, sf01):
     assert all(r["value"] == 0 and r["previous"] == 0 and r["delta"] is None for r in cards)
     trend = pages.trend_daily(spark, sf01, "trust", **none).collect()
     assert len(trend) == 30 and all(r["value"] == 0 for r in trend)
+
+
+@pytest.mark.parametrize("period, channel", [("30", None), ("64", "organic"), ("all", None)])
+def test_summary_of_all_pages_equals_the_single_parts(spark, sf01, period, channel):
+    from meridian.functions.scope import PAGES, Scope
+    from meridian.operators.page_summary import PageSummary
+    from meridian.plans.context import Job
+    job, scope = Job(spark, sf01), Scope(channel=channel)
+    summary = PageSummary.of(job.t.sessions, job.t.products, job.window(period), scope)
+    for page in PAGES:
+        for part, single in ((summary.breakdown, pages.page_breakdown), (summary.trend, pages.page_trend)):
+            assert sorted(map(str, part(page).collect())) == sorted(str(r) for r in single(job, page, period, scope).withColumn(
+                "value", F.col("value").cast("double" if part == summary.trend else "bigint")).collect())
+    for page in ("funnel", "retention"):
+        rates = {r["driver"]: r.asDict() for r in summary.rates(page).collect()}
+        for r in pages.page_detail(job, page, period, scope).collect():
+            assert {k: v for k, v in r.asDict().items() if k in rates[r["driver"]]}.items() <= rates[r["driver"]].items()
