@@ -19,8 +19,8 @@ class Job:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
+        self.data_dir = self.t.data_dir
 
     @cached_property
     def bounds(self) -> Bounds:

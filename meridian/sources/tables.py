@@ -7,6 +7,7 @@ filters into the scan.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# In a folder of releases, names the one in use.
+CURRENT_FILE = "current-release.json"
+
+
+def release_in_use(spark: SparkSession, data_dir: str) -> str:
+    """The release that a folder of releases has in use; any other folder as it is.
+
+    A job asks once and then stays with the answer, so a new release never mixes with it.
+    """
+    current = os.path.join(data_dir, CURRENT_FILE)
+    if not exists(spark, current):
+        return data_dir
+    return json.loads(spark.read.text(current, wholetext=True).first()[0])["release"]
+
+
 _SCHEMAS: dict = {}
 
 
@@ -64,11 +80,11 @@ def require_tables(spark: SparkSession, data_dir: str, names) -> None:
 
 
 class Tables:
-    """Lazy accessors for the tables of one data folder."""
+    """Lazy accessors for the tables of one data folder, or of the release in use in a folder of releases."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = release_in_use(spark, data_dir)
 
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
