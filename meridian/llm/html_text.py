@@ -39,6 +39,14 @@ SURROUNDING_NAMES = set(
     "contentinfo cookie cookies discussion disqus footer form gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice notification popup promo promoted promotion reactions related replies reply respond responses search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget widgets".split())
+# Elements of a text itself: headings are never surroundings, whatever their names; others only by a whole listed name.
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup caption figcaption".split())
+TEXT_PARTS = set("p pre blockquote figure table tr td th dl dt dd".split())
+# These words mark a longer name inside an article, as in share-buttons, only if it has no others than listed ones and these.
+PLAIN_WORDS = set("area bar block body box button buttons container content field group inner item items label line links list outer panel "
+                  "post posts section text title wrap wrapper".split())
+# A header with one of these words is that of the site; an entry-header or post-header has the title of the text.
+SITE_WORDS = set("site top global main masthead".split())
 # A name with one of these words tells the state of a page or text, as in has-sidebar and comments-open.
 STATES = set("has no not with without open closed enabled disabled".split())
 # What is marked by these elements or whole names never holds the article, however much text it has.
@@ -105,6 +113,26 @@ def seen_markup(html: str) -> Iterator[tuple[re.Match, int]]:
         i = end + 1
 
 
+def marking_words(element: str, names: set[str], in_article: bool) -> set[str]:
+    """The words in an element's class, id and role that mark it as surroundings.
+
+    Outside articles one listed word is enough.  In an article, and on parts of a text, the
+    whole name must say so: an article on share prices may well have a ``share-price``.
+    """
+    if element in HEADINGS:
+        return set()
+    found = set()
+    for name in names:
+        words = set(WORDS.findall(name))
+        known = words & SURROUNDING_NAMES
+        whole = words <= SURROUNDING_NAMES if element in TEXT_PARTS else words <= SURROUNDING_NAMES | PLAIN_WORDS
+        if known == {"header"} and words != known and words.isdisjoint(SITE_WORDS):
+            continue
+        if STATES.isdisjoint(words) and (whole or not in_article and element not in TEXT_PARTS):
+            found |= known
+    return found
+
+
 def blocks_of(html: str) -> Iterator[Block]:
     """The blocks of text of a page in order; unclosed and stray tags are taken as browsers take them."""
     page = Element()
@@ -145,8 +173,8 @@ def blocks_of(html: str) -> Iterator[Block]:
                 opened.pop()
             parent = opened[-1] if opened else page
             names = {x for values in NAMES.findall(found[4] or found[7] or "") for x in "".join(values).lower().split()}
-            words = {word for x in names if STATES.isdisjoint(own := WORDS.findall(x)) for word in own}
-            marks = ({name} & SURROUNDINGS | words & SURROUNDING_NAMES) - ({"header"} if parent.in_article else set())
+            marks = {name} & SURROUNDINGS | marking_words(name, names, parent.in_article)
+            marks -= {"header"} if parent.in_article else set()
             readers = name not in WHOLE_PAGE and bool(names & READERS)
             opened.append(Element(name, parent, parent.in_article or name in ARTICLE, name not in {"html", "body"} and bool(marks),
                                   name in NEVER_ARTICLE or readers, parent.by_readers or readers))

@@ -258,6 +258,30 @@ def test_main_text_goes_on_after_empty_and_unclosed_elements():
         assert html_text.main_text(f"<p>{prose}</p><{name}>unseen<p>unseen</p>") == prose.strip()
 
 
+def test_main_text_keeps_parts_with_names_like_surroundings():
+    prose = "A long sentence, with many words; and some marks. " * 5
+    parts = ["<h2 id='search-options'>{}</h2>", "<h2 id=navigation>{}</h2>", "<p class='share-price'>{}</p>", "<div class='alert-level'>{}</div>",
+             "<table class=search-results><tr><td>{}</td></tr></table>", "<div class='entry-header'>{}</div>", "<h3 class='related'>{}</h3>"]
+    # Invented notices and menus inside the article.
+    left_out = ["<div class=ad>{}</div>", "<div class='share-buttons'>{}</div>", "<p class=advert>{}</p>", "<div id=comments-list>{}</div>", "<nav>{}</nav>"]
+    for part in parts:
+        page = f"<article><p>{prose}</p>{part.format('Kept text')}<p>{prose}</p></article>"
+        assert html_text.main_text(page) == f"{prose}Kept text {prose.strip()}", part
+    for part in left_out:
+        page = f"<article><p>{prose}</p>{part.format('Left out')}<p>{prose}</p></article>"
+        assert html_text.main_text(page) == f"{prose}{prose.strip()}", part
+    for header in ("entry-header", "post-header", "article-header"):
+        page = f"<div class=site-header>Our shop</div><div class=post><div class='{header}'><h1>Title</h1></div><div><p>{prose}</p></div></div>"
+        assert html_text.main_text(page) == f"Title {prose.strip()}", header
+
+
+def test_main_text_of_no_pages_and_of_clashing_columns(spark):
+    pages = spark.createDataFrame([("<p>Some text, at least.</p>", 1, "x")], "html string, main_text int, row string")
+    found = html_text.extract_main_text(pages)
+    assert [(r["main_text"], r["row"]["main_text"], r["row"]["row"]) for r in found.collect()] == [("Some text, at least.", 1, "x")]
+    assert html_text.extract_main_text(pages.where("false")).count() == 0
+
+
 def test_remembered_pieces_outlive_a_full_memory(monkeypatch):
     monkeypatch.setattr(token_counts, "MEMORY_PIECES", 2)
     asked = []
