@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import accumulate
+from operator import neg
 
 import numpy as np
 import pandas as pd
@@ -14,8 +17,8 @@ from meridian.llm.frames import settled, ship_package
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 # Pieces packed together in one task: enough to fill sequences well, few enough to spread the work.
 SHARD_PIECES = 20_000
-# Cost of a sequence in tokens: its length, attention growing with the square of it, and a fixed part.
-ATTENTION_TOKENS = 6 * 1024
+# Cost of a sequence in tokens: its length, attention growing with the square of it (as for a model 2048 wide), and a fixed part.
+ATTENTION_TOKENS = 6 * 2048
 FIXED_TOKENS = 64
 
 # Stands for a null id inside pandas, which would turn long columns with nulls into inexact floats.
@@ -28,21 +31,44 @@ def sequence_cost(capacity: int) -> float:
     return capacity + capacity * capacity / ATTENTION_TOKENS + FIXED_TOKENS
 
 
-def best_fit(lengths: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place lengths, given from the longest down, into bins; return bin and offset of each, capacity and contents of each bin.
+class Prospects:
+    """What bins of each size would receive from the pieces still waiting, given from the longest down."""
+
+    def __init__(self, lengths: list[int], capacities: tuple[int, ...]):
+        self.sizes, self.lengths = sorted(capacities), lengths
+        self.placed = [0, *accumulate(lengths)]
+        self.cost = {size: sequence_cost(size) for size in self.sizes}
+
+    def contents(self, piece: int, size: int, free: int) -> int:
+        """Tokens that a new bin can expect: the next pieces in a row, and then short ones that open bins leave over."""
+        after = bisect_right(self.placed, self.placed[piece] + size) - 1
+        taken = self.placed[after] - self.placed[piece]
+        short = bisect_left(self.lengths, taken - size, lo=after, key=neg)
+        return taken + min(size - taken, max(0, self.placed[-1] - self.placed[short] - free))
+
+    def best_size(self, piece: int, free: int) -> int:
+        """The size with the least cost for each token it can expect, at the size it will shrink to; the largest of equals."""
+        def rate(size: int) -> tuple[float, int]:
+            expected = self.contents(piece, size, free)
+            return self.cost[self.sizes[bisect_left(self.sizes, expected)]] / expected, -size
+        return min((size for size in self.sizes if size >= self.lengths[piece]), key=rate)
+
+
+def best_fit(lengths: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place lengths, given from the longest down, into bins.
 
     A piece goes to the open bin with the least room that still takes it.  If none does,
-    the size with the least cost for each token it can still receive is opened.  In the
+    a bin is opened, of the size that packs the waiting pieces at the least cost.  In the
     end every bin shrinks to the smallest permitted size that holds its contents.
+    Returns bin and offset of each piece, and the last capacity, contents and first capacity of each bin.
     """
-    sizes = sorted(capacities)
-    cost = {size: sequence_cost(size) for size in sizes}
-    waiting = int(lengths.sum())
+    prospects = Prospects(lengths.tolist(), capacities)
     by_room: dict[int, list[int]] = defaultdict(list)
     rooms = 0  # bit r is set while a bin with room r is open
+    free = 0
     bins, offsets = np.zeros(len(lengths), np.int32), np.zeros(len(lengths), np.int32)
     opened, filled = [], []
-    for i, length in enumerate(lengths.tolist()):
+    for i, length in enumerate(prospects.lengths):
         fitting = rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -50,18 +76,19 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarr
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((size for size in sizes if size >= length), key=lambda size: cost[size] / min(size, waiting))
+            room = prospects.best_size(i, free)
             at = len(opened)
             opened.append(room)
             filled.append(0)
+            free += room
         bins[i], offsets[i] = at, filled[at]
         filled[at] += length
-        waiting -= length
+        free -= length
         if room > length:
             by_room[room - length].append(at)
             rooms |= 1 << (room - length)
-    contents = np.array(filled, np.int32)
-    return bins, offsets, np.array(sizes, np.int32)[np.searchsorted(sizes, contents)], contents
+    contents, sizes = np.array(filled, np.int32), np.array(prospects.sizes, np.int32)
+    return bins, offsets, sizes[np.searchsorted(sizes, contents)], contents, np.array(opened, np.int32)
 
 
 def pack_documents(lengths: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens",
@@ -87,16 +114,16 @@ def pack_documents(lengths: DataFrame, id_col: str = "doc_id", length_col: str =
     parts = settled(rows.select("id", "total", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
                     .withColumn("start", F.col("piece").cast("long") * largest)
                     .withColumn("length", F.least(F.col("total") - F.col("start"), F.lit(largest)).cast("int"))
-                    .drop("total"))
+                    .drop("total").withColumn("place", F.monotonically_increasing_id()))
     shards = max(1, -(-parts.count() // shard_pieces))
 
     def place(group: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["length", "id", "piece"], ascending=[False, True, True], kind="stable")
-        bins, offsets, capacity, filled = best_fit(shard["length"].to_numpy(), capacities)
+        bins, offsets, capacity, filled, _ = best_fit(shard["length"].to_numpy(), capacities)
         return shard[["id", "piece", "start", "length"]].assign(
             sequence_id=(int(group[0]) << 32) + bins.astype(np.int64), offset=offsets, capacity=capacity[bins], filled=filled[bins])
 
-    packed = (parts.where("length > 0").withColumn("shard", F.pmod(F.xxhash64("id", "piece"), F.lit(shards)))
+    packed = (parts.where("length > 0").withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)))
               .groupBy("shard").applyInPandas(place, PLACED))
     unplaced = parts.where("length = 0").select("id", "piece", "start", "length", *[
         F.lit(None).cast(kind).alias(name) for name, kind in

@@ -151,6 +151,35 @@ def test_packing_places_every_token_once(spark, empty):
     assert packing.pack_documents(empty.select("doc_id", F.lit(1).alias("n_tokens"))).count() == 0
 
 
+def test_sizes_are_chosen_jointly_and_bins_shrink():
+    import numpy as np
+    draw = np.random.default_rng(3)
+
+    def plain_cost(lengths):
+        """Best fit that always opens the smallest size for a piece."""
+        bins = []
+        for length in lengths.tolist():
+            fitting = [b for b in bins if b[0] - b[1] >= length]
+            if not fitting:
+                bins.append([min(c for c in packing.CAPACITIES if c >= length), 0])
+                fitting = bins[-1:]
+            min(fitting, key=lambda b: b[0] - b[1])[1] += length
+        return sum(packing.sequence_cost(min(c for c in packing.CAPACITIES if c >= used)) for _, used in bins)
+
+    grown = shrunk = 0
+    costs = []
+    for lengths in (draw.integers(300, 420, 900), draw.integers(1, 2000, 700), np.minimum(8192, draw.lognormal(6, 1, 900)).astype(int) + 1, np.full(50, 700)):
+        lengths = np.minimum(np.sort(lengths)[::-1], 8192)
+        bins, offsets, capacity, filled, opened = packing.best_fit(lengths, packing.CAPACITIES)
+        assert np.array_equal(np.bincount(bins, lengths), filled) and (filled <= capacity).all() and (capacity <= opened).all()
+        first = np.array(packing.CAPACITIES)[np.searchsorted(packing.CAPACITIES, lengths[np.unique(bins, return_index=True)[1]])]
+        grown, shrunk = grown + (opened > first).sum(), shrunk + (capacity < opened).sum()
+        costs.append(sum(map(packing.sequence_cost, capacity.tolist())) / plain_cost(lengths))
+    assert grown > 0 and shrunk > 0
+    # Where short pieces fill every gap, as in the second case, sizes matter little.
+    assert costs[0] < 0.95 and max(costs) < 1.005 and sum(costs) < 3.9, costs
+
+
 def test_quality_rules_find_what_labels_show(spark, docs, empty):
     # Invented documents: every fourth is full of symbols and labelled as low quality.
     made = [(i, " ".join(f"word{i}x{k}" + "###" * (i % 4 == 0) for k in range(30))) for i in range(400)]
