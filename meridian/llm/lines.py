@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.frames import BLANKS, carried, two_hashes
+from meridian.llm.frames import BLANKS, carried, settled, two_hashes
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -39,8 +39,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .select("id", "text_key", "pos", line_key(F.col("line")).alias("key"))
              .where(F.char_length("key") >= min_chars)
              .select("id", "text_key", "pos", key_1.alias("key_1"), key_2.alias("key_2")))
-    repeated = (lines.groupBy("key_1", "key_2").agg(F.countDistinct("id").alias("n_docs"), F.max("id").alias("keeper"))
-                .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    # Settled first, so that the join below has an exchange of its own, in which Spark can split the lines of a hot key.
+    repeated = settled(lines.groupBy("key_1", "key_2").agg(F.countDistinct("id").alias("n_docs"), F.max("id").alias("keeper"))
+                       .where(F.col("n_docs") >= min_docs).drop("n_docs"))
     drops = (lines.join(repeated, ["key_1", "key_2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
              .groupBy(F.col("id").alias("drop_id"), F.col("text_key").alias("drop_key"))
              .agg(F.collect_set("pos").alias("drop_at")))
