@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.frames import BLANKS, carried, ship_package, two_hashes
+from meridian.llm.frames import BLANKS, carried, settled, ship_package, two_hashes
 from meridian.llm.words import word_blocks
 
 WINDOW_WORDS = 50
@@ -147,7 +147,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     indexed = (plain.select("id", "row_key", "text").mapInPandas(index, HASHED).withColumnRenamed("hash", "anchor")
                .join(copies, ["id", "row_key"], "left_anti"))
-    shared = indexed.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor")
+    # Settled first, so that the join has an exchange of its own, in which Spark can split the places of a hot anchor.
+    shared = settled(indexed.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor"))
     places = indexed.join(shared, "anchor").groupBy("id", "row_key").agg(F.collect_set("place").alias("places"))
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
