@@ -17,6 +17,8 @@ WINDOW_WORDS = 50
 # Every window holds a whole anchor, wherever the anchor is chosen to begin within its first half.
 ANCHOR_WORDS = WINDOW_WORDS // 2
 BASE = 0x9E3779B97F4A7C15
+# Starts of windows take up the bits below this one.
+CHECK_SHIFT = 32
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -77,16 +79,19 @@ def anchors(text: str, window: int, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def windows_around(text: str, places: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every window that holds one of the anchors at the given places."""
+    """Hash of every window that holds one of the anchors at the given places, and its start below 32 bits of a second hash.
+
+    Together they make 96 bits, enough to tell the windows of any corpus apart.
+    """
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     places = np.sort(places)
     for start, words in word_hashes(text, window - 1):
-        hashes = spread(run_hashes(words, window))
+        hashes, others = spread(run_hashes(words, window)), spread(run_hashes(spread(words), window))
         at = np.arange(start, start + len(hashes))
         # The first anchor at or after the window's start must end within the window.
         next_anchor = np.append(places, np.iinfo(np.int64).max - length)[np.searchsorted(places, at)]
         near = next_anchor + length <= at + window
-        found.append((hashes[near], at[near]))
+        found.append((hashes[near], at[near] | (others[near] >> np.uint64(CHECK_SHIFT) << np.uint64(CHECK_SHIFT)).view(np.int64)))
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
@@ -161,9 +166,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     near = F.col("places").isNotNull() & (F.xxhash64("row") == F.col("row_key"))
     windows = (rows.join(places, ["id", "row_key"], "left")
                .select(F.coalesce("id", F.lit(0)).alias("id"), "row_key", F.when(near, text).alias("text"), "places")
-               .mapInPandas(extend, HASHED))
-    earliest = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    repeats = windows.join(earliest, "hash").where("first < id").groupBy("id", "row_key").agg(F.collect_set("place").alias("starts"))
+               .mapInPandas(extend, HASHED).withColumn("check", F.shiftright("place", CHECK_SHIFT)))
+    earliest = windows.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    repeats = windows.join(earliest, ["hash", "check"]).where("first < id").groupBy("id", "row_key").agg(
+        F.collect_set(F.col("place").bitwiseAND((1 << CHECK_SHIFT) - 1)).alias("starts"))
     removed = repeats.withColumn("whole", F.lit(False)).unionByName(
         copies.select("id", "row_key", F.array().cast("array<long>").alias("starts"), F.lit(True).alias("whole")))
 

@@ -77,6 +77,22 @@ def test_passages_of_every_length_and_place(spark):
         assert got[i]["n_removed"] == len(gone)
 
 
+def test_windows_with_one_equal_hash_are_still_told_apart(monkeypatch):
+    import numpy as np
+    texts = [" ".join([f"{name}{i}" for i in range(49)] + ["end"]) for name in "ab"]
+    calls = []
+
+    def colliding(words, length):
+        """Every first hash sees the last word only, as if all others had collided; every second one all words."""
+        calls.append(length)
+        return words[length - 1:] if len(calls) % 2 else np.lib.stride_tricks.sliding_window_view(words, length).sum(axis=1, dtype=np.uint64)
+
+    monkeypatch.setattr(passages, "run_hashes", colliding)
+    (one,), (place_1,) = passages.windows_around(texts[0], np.array([3]), 50, 25)
+    (other,), (place_2,) = passages.windows_around(texts[1], np.array([3]), 50, 25)
+    assert one == other and place_1 >> 32 != place_2 >> 32 and place_1 & 0xFFFFFFFF == place_2 & 0xFFFFFFFF == 0
+
+
 def test_token_counts_and_their_cache(spark, docs, empty):
     path, cache = f"{TOKENIZERS}/byte_bpe_50k.json", run_folder(spark, "cache")
     library = tokenizers.Tokenizer.from_file(path)
