@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.sources import sinks
+from meridian.sources.digests import file_digests
 from meridian.sources.paths import declared_nullability
 from meridian.sources.tables import INPUT_TABLES, read_table, table_path
 
@@ -29,18 +30,15 @@ def inspect_schema(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> D
 def fingerprints(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> DataFrame:
     """Byte size and SHA-256 of every stored file of the tables, hashed on the executors.
 
-    Each file is one row of the ``binaryFile`` source, so files are hashed in
-    parallel; paths keep the form they were given in (a plain path stays plain).
+    Files are hashed in parallel; paths keep the form they were given in (a plain path stays plain).
     """
     frames = []
     for t in tables:
         given = table_path(data_dir, t)
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(given)
         path = F.col("path")
         if "://" not in given and not given.startswith("file:"):
             path = F.regexp_replace(path, r"^file:(//)?", "")
-        frames.append(files.select(F.lit(t).alias("table"), path.alias("path"), F.col("length").alias("bytes"),
-                                   F.sha2(F.col("content"), 256).alias("sha256")))
+        frames.append(file_digests(spark, given).select(F.lit(t).alias("table"), path.alias("path"), "bytes", "sha256"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

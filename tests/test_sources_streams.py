@@ -13,6 +13,7 @@ from meridian.plans import build, export, extras, files, gates
 from meridian.sources import export as ex
 from meridian.sources import sinks
 from meridian.sources.tables import read_table
+from meridian.sources.digests import file_digests
 from meridian.streaming import ingest, upsert
 
 
@@ -161,6 +162,18 @@ def test_csv_export_is_header_plus_json_values(spark, sf01):
     assert sorted(p[0] for p in parsed) == sorted("" if r["driver"] is None else r["driver"] for r in rows)
 
 
+def test_large_files_are_hashed_as_a_stream(spark):
+    folder = tempfile.mkdtemp(prefix="digests-")
+    # Made-up contents: line breaks of all kinds, a byte order mark, bytes that are no text, nothing at the end.
+    contents = [b"a\nb\n", b"a\r\nb", b"\xef\xbb\xbfmark\n", b"\xef\xbb\xbfmark", b"\n\n", b"\n", os.urandom(300_000), os.urandom(50_000) + b"\n", b"x"]
+    for i, content in enumerate(contents):
+        with open(os.path.join(folder, f"part [{i}].bin"), "wb") as file:
+            file.write(content)
+    want = sorted((len(content), hashlib.sha256(content).hexdigest()) for content in contents)
+    for limit in (1 << 30, 0):
+        assert sorted((r["bytes"], r["sha256"]) for r in file_digests(spark, folder, limit).collect()) == want
+
+
 def test_fingerprints_match_hashlib(spark, sf01):
     for r in files.input_fingerprints(spark, sf01).collect():
         data = open(r["path"], "rb").read()
