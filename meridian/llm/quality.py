@@ -211,12 +211,13 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           quality_col: str = "quality", min_precision: float = MIN_PRECISION) -> DataFrame:
     """Judge every document by fixed rules and by rules learned from quality labels (0: low, other: good).
 
-    Returns the id, the counts, ``base_failed`` (fixed rules), ``rule`` (first learned rule
+    Returns the id, ``text_key`` (XXH64 of the text, which tells rows with one id or none
+    apart), the counts, ``base_failed`` (fixed rules), ``rule`` (first learned rule
     met, or null) and ``kept``.  Documents without words fail the fixed rules.  Null
     labels and ids teach nothing.  An empty table gives an empty result.
     """
     measured = settled(measure(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")))
-                       .select("row.id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_same_words", "n_capitals",
+                       .select("row.id", F.xxhash64("row.text").alias("text_key"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_same_words", "n_capitals",
                                "n_calls"))
     known = labels.select(F.col(f"`{label_id}`").alias("id"), (F.col(f"`{quality_col}`") == 0).alias("low"))
     rules = learn_rules(measured, known, min_precision)
