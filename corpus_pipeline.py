@@ -3,6 +3,9 @@
 Each stage takes the documents that the stage before it kept and returns documents
 with the same columns; the last one returns the place of every document in a training
 sequence.  ``run`` applies them in order and writes each result to the shared folder.
+
+Documents that share an id, or have none, are judged and cleaned one by one.  An empty
+table gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ def _with_text(docs: DataFrame, result: DataFrame, text: Column) -> DataFrame:
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and the rules learned from quality labels."""
     judged = quality.judge(docs, read_table(spark, data_dir, "labels"))
-    return _with_ids(docs, judged.where("kept").select(F.col("doc_id").alias("kept_id")))
+    good = judged.where("kept").select(F.col("doc_id").alias("kept_id"), "text_key")
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["kept_id"]) & (F.xxhash64(docs["text"]) == good["text_key"]), "left_semi")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
