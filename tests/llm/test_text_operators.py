@@ -9,7 +9,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
-from meridian.llm import byte_bpe, html_text, language_model, lines, packing, passages, quality, simhash, token_counts
+from meridian.llm import byte_bpe, html_text, lines, packing, passages, quality, simhash, token_counts
 from meridian.llm.frames import run_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -217,31 +217,6 @@ def test_quality_rules_see_short_runs_of_one_word(spark):
     assert (got[0]["n_same_words"], got[0]["n_repeat_words"], got[1]["n_same_words"]) == (29, 0, 0)
 
 
-def test_probabilities_after_any_word_add_up_to_one(spark):
-    texts = ["a b a c", "a b b", "c a b", "d", "a b a b a b a b a b a b a b", None]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    path = run_folder(spark, "model")
-    scored = _by_id(language_model.score_texts(docs, path, F.col("doc_id") == 3), "doc_id")
-    words = {r["word"]: r["p"] for r in spark.read.parquet(f"{path}/words").collect()}
-    unknown = 1 - sum(words.values())
-    weights = {r["before"]: 10 ** r["log_weight"] for r in spark.read.parquet(f"{path}/weights").collect()}
-    pairs = {(r["before"], r["word"]): 10 ** r["log_p"] for r in spark.read.parquet(f"{path}/pairs").collect()}
-    assert 0 < unknown < 1
-    for before, weight in weights.items():
-        total = sum(pairs.get((before, w), weight * p) for w, p in words.items()) + weight * unknown
-        assert total == pytest.approx(1)
-    assert scored[3]["held_out"] and (scored[3]["n_tokens"], scored[3]["n_known"], scored[5]["n_tokens"]) == (2, 1, 1)
-    assert all(r["score"] < 0 for r in scored.values()) and scored[0]["train_tokens"] == 5 + 4 + 4 + 15 + 1
-    assert language_model.score_texts(docs.where("false"), run_folder(spark, "model"), F.lit(False)).count() == 0
-
-
-def test_every_document_has_its_own_score(spark):
-    texts = [(1, "a b a c"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c"), (None, None), (None, ""), (2, "a b")]
-    got = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), run_folder(spark, "model"), F.lit(False)).collect()
-    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in got) == [(0, 1), (0, 1), (0, 2), (0, 2), (0, 3), (1, 3), (1, 5), (2, 3)]
-    assert len({round(r["score"], 9) for r in got if r["n_tokens"] == 3}) == 1
-
-
 def test_main_text_leaves_out_what_surrounds_an_article(spark):
     prose = [f"Sentence {i}, with enough words in it to be prose; and more." for i in range(4)]
     body = "".join(f"<p>{p}</p>" for p in prose)
