@@ -26,7 +26,7 @@ DISCOUNTED = 5
 # Stand before the first word and for the end of a text.
 START, END = 1, 2
 # Words in a block, and n-grams of all blocks that one task counts.
-BLOCK_WORDS, PART_GRAMS = 1 << 22, 1 << 21
+BLOCK_WORDS = PART_GRAMS = 1 << 20
 
 
 def packed(numbers: np.ndarray) -> bytes:
