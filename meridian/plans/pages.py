@@ -230,6 +230,17 @@ def page_detail(job: Job, page: str, period, scope) -> DataFrame:
     return pages.detail_audience(job.t.sessions, job.t.products, w, page, scope)
 
 
+def breakdown_order() -> list:
+    return [F.desc("value"), F.asc_nulls_last("name"), F.desc("previous")]
+
+
+def detail_order(page: str, sort=None, descending=True) -> list:
+    """The detail table by one column, by default its users or revenue, and then by name."""
+    sort = sort or ("revenue" if page == "products" else "active_users")
+    key = ("product", "category") if page == "products" else ("driver",)
+    return [F.desc_nulls_last(sort) if descending else F.asc_nulls_last(sort), *[F.asc_nulls_last(k) for k in key]]
+
+
 def page_result(spark: SparkSession, data_dir: str, page="executive", period="30", channel=None, device=None, country=None,
                 path=None, sort=None, descending=True, rows=None) -> DataFrame:
     """Everything a dashboard page shows for one scope and drill path: metrics, trend, breakdown, detail and context.
@@ -244,15 +255,12 @@ def page_result(spark: SparkSession, data_dir: str, page="executive", period="30
     context = pages.result_context(breakdown, metrics.session_kpis(job.t.sessions, w, scope, ("current",)), w, page, scope)
     # The rows are put in order by what is stored, before a missing name gets its label.
     of = F.col("field")
-    shown = pages.page_fields("breakdown", breakdown, [F.desc("value"), F.asc_nulls_last("name"), F.desc("previous")]).withColumns({
+    shown = pages.page_fields("breakdown", breakdown, breakdown_order()).withColumns({
         "value": F.when((of != "previous") | F.lit(w.comparison_available), F.col("value")),
         "text": F.when(of == "name", F.coalesce("text", F.lit(UNKNOWN)))})
-    sort = sort or ("revenue" if page == "products" else "active_users")
-    if sort not in detail.columns:
+    if sort and sort not in detail.columns:
         raise ValueError(f"the detail of page {page!r} has no column {sort!r}; it has {', '.join(detail.columns)}")
-    key = ("product", "category") if page == "products" else ("driver",)
-    order = [F.desc_nulls_last(sort) if descending else F.asc_nulls_last(sort), *[F.asc_nulls_last(k) for k in key]]
-    table = pages.page_fields("detail", detail, order)
+    table = pages.page_fields("detail", detail, detail_order(page, sort, descending))
     if rows is not None:
         table = table.where(F.col("ord") <= int(rows))
     parts = [pages.page_fields("metrics", cards, ["metric_id"]),
