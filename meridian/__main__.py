@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from meridian.plans import audiences, audit, build, customers, export, extras, files, forecast, gates, history, kpis, lenses, pages, paths, releases, streams
+from meridian.plans import audiences, audit, build, customers, export, extras, files, forecast, gates, history, kpis, lenses, pages, paths, provenance, releases, streams
 from meridian.session import build_session, checkpoint_dir
 
-MODULES = (kpis, pages, history, lenses, build, audit, gates, files, export, extras, streams, customers, releases, audiences, paths, forecast)
+MODULES = (kpis, pages, history, lenses, build, audit, gates, files, export, extras, streams, customers, releases, audiences, paths, forecast, provenance)
 
 # Rows of a gate job's result that block publication.
 BLOCKING = {"validate_build": "NOT passed", "gate_rollup": "verdict = 'blocked'"}

@@ -62,15 +62,22 @@ def window_metrics(sessions: DataFrame, products: DataFrame, hi: dt.date | None,
                    names=("all", "last30", "previous30")) -> DataFrame:
     """Receipt of both marts' metrics per audit window on the session mart's anchor."""
     s = _tag(sessions, hi, names)
-    sess = s.groupBy("window_name").agg(
-        F.count(F.lit(1)).alias("mart_rows"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.struct("user_id", "session_id")).alias("sessions"),
-        F.count_distinct(F.concat(F.coalesce(F.col("user_id").cast("string"), F.lit("")), F.lit("|"),
-                                  F.coalesce(F.col("session_id").cast("string"), F.lit("")))).alias("concat_sessions"),
-        F.count_distinct(F.when(is_true("purchased"), F.col("user_id"))).alias("purchasers"),
-        F.sum("purchases").alias("summed_orders"), F.sum("revenue").alias("session_revenue"),
-        F.sum("events").alias("events"), F.count_distinct("event_date").alias("active_days"))
+    # Rows become sessions, then users, then windows, so that no row is copied for a distinct count.
+    # A text pair stands for one session, or for several where an empty id and a missing one meet.
+    user, session = F.col("user_id"), F.col("session_id")
+    sums = ("mart_rows", "summed_orders", "session_revenue", "events")
+    per_session = s.groupBy("window_name", *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for c, n in ((user, "u"), (session, "s"))]).agg(
+        F.count(F.lit(1)).alias("mart_rows"), F.sum("purchases").alias("summed_orders"), F.sum("revenue").alias("session_revenue"),
+        F.sum("events").alias("events"), F.max(user.isNotNull().cast("int")).alias("known"),
+        F.max((user.isNotNull() & is_true("purchased")).cast("int")).alias("purchaser"),
+        *[F.max(((user.isNull() == F.lit(a)) & (session.isNull() == F.lit(b))).cast("int")).alias(f"ids_{a:d}{b:d}")
+          for a in (False, True) for b in (False, True)])
+    per_user = per_session.groupBy("window_name", "u").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("known").alias("users"), F.max("purchaser").alias("purchasers"),
+        F.count(F.lit(1)).alias("concat_sessions"), F.sum(F.expr("ids_00 + ids_01 + ids_10 + ids_11")).alias("sessions"))
+    days = s.groupBy("window_name").agg(F.count_distinct("event_date").alias("active_days"))
+    sess = per_user.groupBy("window_name").agg(
+        *[F.sum(c).alias(c) for c in (*sums, "users", "purchasers", "concat_sessions", "sessions")]).join(days, "window_name")
     prod = _tag(products, hi, names).groupBy("window_name").agg(
         F.sum("revenue").alias("product_revenue"), F.sum("orders").alias("product_order_memberships"),
         F.sum("units").alias("product_units"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.scope import Scope, next_dimension
 from meridian.functions.windows import Bounds, window_for
-from meridian.operators import lenses, marts, metrics, pages
+from meridian.operators import audit, lenses, marts, metrics, pages
 
 D = dt.date
 TS = dt.datetime
@@ -206,3 +206,13 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 2**40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(scale_conf(10 * 2**20, 8)["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_window_metrics_tell_missing_ids_from_empty_ones(spark):
+    # Made-up ids: an empty and a missing part look alike in joined texts only.
+    ids = [("", "", None), (None, "", None), (None, None, None), ("", "x", None), (None, "x", True), ("a", "1", True), ("a", "1", False)]
+    rows = spark.createDataFrame([(*i, dt.date(2025, 1, 1), 1, 2, 3, 1, 1) for i in ids], "user_id string, session_id string, purchased boolean, "
+                                 "event_date date, purchases long, revenue long, events long, orders long, units long")
+    got = {r["window_name"]: r for r in audit.window_metrics(rows, rows, dt.date(2025, 1, 1)).collect()}["last30"]
+    assert (got["mart_rows"], got["users"], got["sessions"], got["concat_sessions"], got["purchasers"]) == (7, 2, 6, 3, 1)
+    assert (got["summed_orders"], got["session_revenue"], got["events"], got["active_days"]) == (7, 14, 21, 1)
