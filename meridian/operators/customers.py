channel_attribution: send each touch once, copy the sales instead

Symptom: The job shuffled 317 MB for 0.05 GB of tables, six times what it reads, and used 620 task seconds a GB.
Evidence: Each of 3.4 M touches was shuffled to drop copies and then twice more, once for each stretch of days a sale may look into, and sorted in two directions; sales are a hundredth of the touches.
Fix: Each sale is copied into the two stretches that its lookback covers, while touches stay in their own; the nearest touch on either side comes from one sorted window, which copies of a touch don't change.
Effect: at 1 GB of input CPU 642 -> 308 s, shuffle 3.44 -> 0.85 GB, spill 0.01 -> 0.00 GB, read 0.47 -> 0.68 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 906 -> 470 MB; at 6 GB of input CPU 2521 -> 968 s, shuffle 21.29 -> 5.85 GB, spill 1.91 -> 0.45 GB, read 2.84 -> 4.11 GB, longest task 73 -> 22 s, peak JVM execution memory of a task 2685 -> 906 MB; with hot keys, at 1 GB of input CPU 620 -> 316 s, shuffle 3.21 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.68 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 873 -> 470 MB.

@@ -1,8 +1,9 @@
 """Customer questions over the facts: orders, acquisition cohorts, channel credit and ordered journeys.
 
 Steps that look some days back or ahead group a user's rows by stretches of that many
-days and copy each row into the stretch beside its own.  So every answer is found inside
-one group, in one shuffle, and a user with a tenth of all rows is spread over many groups.
+days and copy those that look, or those looked for, into the stretch beside their own.  So
+every answer is found inside one group, in one shuffle, and a user with a tenth of all rows
+is spread over many groups.
 """
 
 from __future__ import annotations
@@ -98,24 +99,26 @@ def channel_attribution(events: DataFrame, items: DataFrame, lookback: int = 30)
     A touch is an event with a channel by the same user, at most ``lookback`` days before
     the sale.  Sales without one go to 'Unknown'.
     """
-    touches = events.where("user_id IS NOT NULL AND marketing_channel IS NOT NULL").select(
-        "user_id", F.col("marketing_channel").alias("channel"), F.col("event_date").alias("at")).distinct()
+    touches = events.where("user_id IS NOT NULL AND marketing_channel IS NOT NULL AND event_date IS NOT NULL").select(
+        "user_id", F.col("marketing_channel").alias("channel"), _stretch("event_date", lookback).alias("stretch"), F.col("event_date").alias("at"))
     sales = items.where(is_true("is_purchase")).groupBy("user_id", F.col("event_date").alias("sold_at")).agg(
         F.sum(F.coalesce(money("item_revenue"), F.lit(0))).alias("value"))
-    # Each sale asks every channel of its user twice: for the last touch until the sale, and for the first since the lookback began.
-    asked = sales.join(touches.select("user_id", "channel").distinct(), "user_id").select(
-        "user_id", "channel", "sold_at", _stretch("sold_at", lookback).alias("stretch"),
-        F.explode(F.array("sold_at", F.col("sold_at") - _days(lookback))).alias("at"))
-    stretch = _stretch("at", lookback)
-    rows = touches.select("*", F.col("at").alias("touch"), F.explode(F.array(stretch, stretch + 1)).alias("stretch")).unionByName(
-        asked, allowMissingColumns=True)
-    group = Window.partitionBy("user_id", "channel", "stretch")
-    found = (rows.withColumn("last", F.max("touch").over(group.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("first", F.min("touch").over(group.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-             .where("sold_at IS NOT NULL").groupBy("user_id", "sold_at", "channel").agg(
-                 F.max(F.when(F.col("at") == F.col("sold_at"), F.col("last"))).alias("last"),
-                 F.min(F.when(F.col("at") < F.col("sold_at"), F.col("first"))).alias("first"))
-             .where(F.col("last") >= F.col("sold_at") - _days(lookback)))
+    # A lookback starts in the stretch before that of its sale.  Sales are few, so they are copied into both, not the touches.
+    # Each asks every channel touched there; at equal times a lookback's start sorts before the touches, and its sale after them.
+    stretch = _stretch("sold_at", lookback)
+    asked = sales.select("user_id", "sold_at", F.inline(F.array(
+        F.struct((stretch - 1).alias("stretch"), (F.col("sold_at") - _days(lookback)).alias("at"), F.lit(-1).alias("side")),
+        F.struct(stretch.alias("stretch"), F.col("sold_at").alias("at"), F.lit(1).alias("side"))))).join(
+            touches.select("user_id", "channel", "stretch").distinct(), ["user_id", "stretch"])
+    rows = touches.withColumn("side", F.lit(0)).unionByName(asked, allowMissingColumns=True).withColumn(
+        "touch", F.when(F.col("side") == 0, F.col("at")))
+    group = Window.partitionBy("user_id", "channel", "stretch").orderBy("at", "side")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, after = (F.expr(f"{beside}(touch) IGNORE NULLS").over(group) for beside in ("lag", "lead"))
+    found = (rows.withColumns({"before": before, "after": after, "earliest": F.min("touch").over(whole), "latest": F.max("touch").over(whole)})
+             .where("side < 0 AND after IS NOT NULL OR side > 0 AND before IS NOT NULL")
+             .select("user_id", "sold_at", "channel", F.when(F.col("side") < 0, F.col("after")).otherwise(F.col("earliest")).alias("first"),
+                     F.when(F.col("side") < 0, F.col("latest")).otherwise(F.col("before")).alias("last")))
     credited = found.groupBy("user_id", "sold_at").agg(
         F.array(F.min(F.struct("first", "channel"))["channel"]).alias("first"),
         F.array(F.min(F.struct(F.col("sold_at") - F.col("last"), "channel"))["channel"]).alias("last"),

@@ -57,6 +57,24 @@ def test_channels_share_a_sale_within_the_lookback(spark):
     assert got == unknown | {("first", "edge"): (9.0, 1), ("last", "b"): (9.0, 1), **{("linear", c): (3.0, 1) for c in ("edge", "a", "b")}}
 
 
+def test_channel_credit_of_repeated_and_missing_times_and_users(spark):
+    e = events(spark, *[(at(31, 2), "u", "view_item", None, "a")] * 2, (at(30, 1), "u", "view_item", None, "b"), (at(29), "u", "view_item", None, "c"),
+               (None, "u", "view_item", None, "no time"), (at(31), None, "view_item", None, "no user"), (at(31), "u", "view_item", None, None))
+    i = items(spark, *[(at(31, 1), "u", "purchase", "t", 4.0)] * 2, (at(59), "u", "purchase", "t", 6.0), (None, "u", "purchase", "t", 1.0),
+              (at(31), None, "purchase", "t", 2.0), (at(90), "u", "purchase", "t", None))
+    got = {(r["model"], r["channel"]): (round(r["revenue"], 9), r["buyers"]) for r in customers.channel_attribution(e, i).collect()}
+    assert got == {**{(m, "Unknown"): (3.0, 1) for m in ("first", "last", "linear")}, ("first", "c"): (14.0, 1), ("last", "b"): (8.0, 1),
+                   ("last", "a"): (6.0, 1), ("linear", "a"): (2.0, 1), ("linear", "b"): (6.0, 1), ("linear", "c"): (6.0, 1)}
+
+
+def test_channel_credit_sends_each_event_once_to_be_sorted_once(spark):
+    credit = customers.channel_attribution(events(spark, (at(1), "u", "view_item", None, "a")), items(spark, (at(1), "u", "purchase", "t", 1.0)))
+    plan = credit._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 1
+    touches = plan.split("Union\n")[1].split("Scan ")[0]
+    assert "Generate" not in touches and "Exchange" not in touches
+
+
 def test_journeys_follow_the_stages_in_order(spark):
     rows = [(at(0), "late", "session_start"), (at(7), "late", "view_item"), (at(7, 0, 1), "late", "add_to_cart"),
             (at(1), "same time", "session_start"), (at(1), "same time", "view_item"), (at(1), "same time", "add_to_cart"),
