audience_overlap: move session rows to their day and bucket, not bitmaps

Symptom: Storing the daily audiences shuffled 55 MB for 0.01 GB of sessions.
Evidence: Sessions were shuffled once to drop repeats and again to find the users' numbers (28 MB), though a bitmap ignores repeats. Then every task made its own 4 KB bitmaps of nearly all days and segments, which were shuffled twice (18 MB), more of them with every further task.
Fix: Sessions meet their users' numbers in one shuffle, then go to the partition of their day and bucket, where the bitmaps are made and written.
Effect: at 1 GB of input CPU 348 -> 294 s, shuffle 0.60 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 508 -> 201 MB; at 6 GB of input CPU 927 -> 694 s, shuffle 3.52 -> 1.96 GB, spill 0.65 -> 0.53 GB, read 0.73 -> 0.73 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 1829 -> 940 MB; with hot keys, at 1 GB of input CPU 385 -> 267 s, shuffle 0.60 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 508 -> 201 MB.

@@ -39,13 +39,17 @@ def numbered(users: DataFrame, start: int) -> DataFrame:
 
 
 def daily_audiences(sessions: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Bitmaps of the users of every day in the whole and in each channel, device and country (``Unknown`` if null)."""
+    """Bitmaps of the users of every day in the whole and in each channel, device and country (``Unknown`` if null).
+
+    All rows of a day and bucket lie in one partition.
+    """
     names = F.array(F.struct(F.lit(WHOLE).alias("dimension"), F.lit("").alias("name")),
                     *[F.struct(F.lit(d).alias("dimension"), unknown(d).alias("name")) for d in DIMENSIONS])
-    seen = sessions.select(F.to_date("event_date").alias("event_date"), *DIMENSIONS, "user_id").distinct()
-    members = seen.join(numbers, "user_id", "left").select("event_date", "number", F.inline(names))
-    return members.groupBy("event_date", *SEGMENT, F.bitmap_bucket_number("number").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("users"))
+    seen = sessions.select(F.to_date("event_date").alias("event_date"), *DIMENSIONS, "user_id").join(numbers, "user_id", "left")
+    # A session row is smaller than a bitmap, so rows travel to their day and bucket, and bitmaps are made where they stay.
+    members = (seen.select("event_date", *DIMENSIONS, "number", F.bitmap_bucket_number("number").alias("bucket"))
+               .repartition("event_date", "bucket").select("event_date", "bucket", "number", F.inline(names)))
+    return members.groupBy("event_date", *SEGMENT, "bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("users"))
 
 
 class AudienceStore:
@@ -70,7 +74,7 @@ class AudienceStore:
             users, start = users.join(known, "user_id", "left_anti"), 1 + (known.agg(F.max("number")).first()[0] or 0)
         numbered(users, start).write.mode("append").parquet(self.numbers_path)
         fresh = daily_audiences(sessions, self.spark.read.parquet(self.numbers_path))
-        (fresh.repartition("event_date", "bucket").sortWithinPartitions("event_date", *SEGMENT).write.mode("overwrite")
+        (fresh.sortWithinPartitions("event_date", *SEGMENT).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy("event_date").parquet(self.days_path))
         return self
 

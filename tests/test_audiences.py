@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from meridian.operators.audiences import AudienceStore
+from meridian.operators.audiences import AudienceStore, daily_audiences
 from meridian.plans import audiences, kpis
 
 
@@ -43,3 +43,17 @@ def test_days_can_be_added_and_restated(spark):
     days = store.days()
     pairs = {(r["name_a"], r["name_b"]): (r["shared"], r["share_of_smaller"]) for r in audiences.audiences.audience_overlap(days, audiences._window(days, "all")).collect()}
     assert pairs == {("x", "Unknown"): (2, 1.0), ("y", "Unknown"): (1, 1.0), ("x", "d"): (2, 1.0), ("y", "d"): (1, 1.0), ("Unknown", "d"): (3, 1.0)}
+
+
+def test_bitmaps_are_made_where_they_stay(spark):
+    day = dt.date(2025, 3, 1)
+    sessions = spark.createDataFrame([(day, "a", "x", "d", None)] * 2 + [(day, None, "z", "d", None)] * 2 + [(None, "a", "y", None, None)],
+                                     "event_date date, user_id string, channel string, device string, country string")
+    made = daily_audiences(sessions, spark.createDataFrame([("a", 1)], "user_id string, number long"))
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "bitmap_construct_agg" in plan and "Exchange" not in plan[:plan.index("Generate")]
+    counted = made.selectExpr("event_date", "dimension", "name", "bucket", "bitmap_count(users) AS users").collect()
+    assert sorted(map(str, map(tuple, counted))) == sorted(map(str, [
+        *[(day, dimension, name, 1, 1) for dimension, name in (("all", ""), ("channel", "x"), ("device", "d"), ("country", "Unknown"))],
+        *[(day, dimension, name, None, 0) for dimension, name in (("all", ""), ("channel", "z"), ("device", "d"), ("country", "Unknown"))],
+        *[(None, dimension, name, 1, 1) for dimension, name in (("all", ""), ("channel", "y"), ("device", "Unknown"), ("country", "Unknown"))]]))
