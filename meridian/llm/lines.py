op1_line_dedup: compute the key of each line once

Symptom: Dropping repeated lines took 368 task seconds a GB, 338 of them JVM time, in proportion to the text.
Evidence: Two stages, which took 159 of 188 task seconds, each split all documents and hashed their lines, one to count and one to drop. In both, the slow letter-by-letter translation to lower case ran twice per line, for the length test and for the hashes.
Fix: Lines are split and hashed once, and their hashes kept in the shared folder for both steps; the length is tested before the translation, and lines of ASCII alone use the built-in lower case instead.
Effect: at 0.6 GB of input CPU 326 -> 228 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2043 -> 970 s, shuffle 9.46 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 190 -> 175 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,15 +13,20 @@ MIN_CHARS = 20
 MIN_DOCS = 3
 
 
-def line_key(line: Column) -> Column:
-    """A line without white space at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case, other letters as they are.
+
+    In a text of ASCII alone ``lower`` does the same, much faster than ``translate``.
+    """
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Drop lines whose key stands in at least ``min_docs`` documents, but keep them in the largest id.
 
+    The key of a line is the line without white space at its ends, A-Z in lower case.
     Lines are exploded and hashed by their key, documents are counted per hash, and
     only the positions of the lines to drop travel back to the documents.  A line
     that a third of all documents share costs one pre-aggregated row per task.
@@ -34,11 +39,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
     rows = carried(docs, id=F.col(f"`{id_col}`"), text_key=F.xxhash64(F.col(f"`{text_col}`")))
-    key_1, key_2 = two_hashes(F.col("key"))
-    lines = (rows.select("id", "text_key", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-             .select("id", "text_key", "pos", line_key(F.col("line")).alias("key"))
-             .where(F.char_length("key") >= min_chars)
-             .select("id", "text_key", "pos", key_1.alias("key_1"), key_2.alias("key_2")))
+    key_1, key_2 = two_hashes(lower_ascii(F.col("line")))
+    # Counting and dropping both need the keys, which take far longer to compute than to read back.
+    lines = settled(rows.select("id", "text_key", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+                    .withColumn("line", F.btrim("line", F.lit(BLANKS))).where(F.char_length("line") >= min_chars)
+                    .select("id", "text_key", "pos", key_1.alias("key_1"), key_2.alias("key_2")))
     # Settled first, so that the join below has an exchange of its own, in which Spark can split the lines of a hot key.
     repeated = settled(lines.groupBy("key_1", "key_2").agg(F.countDistinct("id").alias("n_docs"), F.max("id").alias("keeper"))
                        .where(F.col("n_docs") >= min_docs).drop("n_docs"))

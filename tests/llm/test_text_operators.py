@@ -2,6 +2,7 @@
 
 import base64
 import os
+import string
 import struct
 
 import pytest
@@ -10,7 +11,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from meridian.llm import byte_bpe, html_text, lines, packing, passages, quality, simhash, token_counts
-from meridian.llm.frames import run_folder
+from meridian.llm.frames import BLANKS, run_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 NOTICE = "All rights reserved by nobody."
@@ -52,6 +53,29 @@ def test_repeated_lines_stay_in_the_last_document(docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_are_equal_but_for_ascii_case_and_outer_white_space(spark):
+    notice, accented = "All Rights Reserved By Us", "\u00c9cole Sup\u00e9rieure De Paris"
+    variants = [notice, f"\t{notice.upper()} \r", f"\x0b{notice.lower()}\f", accented, accented.replace("E", "e").replace("P", "p"), accented + "  ",
+                accented.lower(), "\u212aelvin Degrees Of The Sun", "kelvin degrees of the sun", "\u00a0" + notice, "Too Short To Count", ""]
+    texts = [(i % 9 if i % 11 else None, "\n".join(variants[(i * k) % len(variants)] for k in range(1, 2 + i % 5))) for i in range(40)]
+    texts += [(3, None), (4, texts[4][1]), (None, texts[4][1])]
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    holders = {}
+    for i, text in texts:
+        for line in (text or "").split("\n"):
+            holders.setdefault(line.strip(BLANKS).translate(lower), set()).update({i} - {None})
+
+    def stays(i, line):
+        key = line.strip(BLANKS).translate(lower)
+        return len(key) < 20 or len(holders[key]) < 3 or i == max(holders[key])
+
+    result = lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = sorted((str(r["row"]["doc_id"]), str(r["row"]["text"]), r["kept"], r["n_dropped"]) for r in result.collect())
+    parts = [(i, text, (text or "").split("\n")) for i, text in texts]
+    assert got == sorted((str(i), str(text), "\n".join(x for x in part if stays(i, x)), sum(not stays(i, x) for x in part)) for i, text, part in parts)
+    assert "posexplode" not in result._jdf.queryExecution().executedPlan().toString()  # Lines are taken apart once, before.
+
+
 def test_repeated_passages_stay_in_the_first_document(docs, empty):
     got = _by_id(passages.drop_repeated_passages(docs))
     assert got[4]["kept"] == "before it after it" and got[4]["n_removed"] == 60
